@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.functions.predicates import live_project, minus_months, ts_literal
+from repolens.plans import profiling as PP
+from repolens.plans import ratings as PR
 from repolens.plans.settings import COMMIT_THRESHOLD, SNAPSHOT
 from repolens.sources.tables import SCHEMAS, load_tables
 from repolens.streaming.keyed_sink import batch_writer, read_current
@@ -182,3 +184,21 @@ def streaming_commit_ratings(
         "user_id", "repo_id", "source_project_id", "commits",
         F.log10(F.col("commits").cast("double")).alias("log10_commits"),
     )
+
+
+# Batch statements over the whole tables that each stream's final table must equal.
+STREAMING_COMMIT_COUNTS_SQL = PR.COMMIT_COUNTS_SQL
+STREAMING_STAR_COUNTS_SQL = PP.STARS_PER_REPO_SQL
+STREAMING_ACTIVE_PROJECTS_SQL = """
+SELECT project_id, max(created_at) AS last_commit_at, count(DISTINCT id) AS n_commits FROM commits
+WHERE created_at > TIMESTAMP '2017-04-01 00:00:00' AND created_at < TIMESTAMP '2017-07-01 00:00:00'
+GROUP BY project_id
+"""
+STREAMING_COMMIT_RATINGS_SQL = f"""
+SELECT committer_id AS user_id, project_id AS repo_id, project_id AS source_project_id, commits,
+       log10(commits) AS log10_commits FROM ({PR.LIVE_COMMIT_COUNTS_SQL}) l WHERE commits > 5
+UNION ALL
+SELECT l.committer_id, p.forked_from, l.project_id, l.commits, log10(l.commits)
+FROM ({PR.LIVE_COMMIT_COUNTS_SQL}) l JOIN projects p ON p.id = l.project_id AND p.owner_id = l.committer_id
+WHERE p.forked_from IS NOT NULL AND l.commits > 5
+"""

@@ -3,37 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from repolens.plans import profiling as PP
 from repolens.plans import ratings as PR
 from repolens.plans import subsets as PS
 from repolens.sources.tables import read_table
 from repolens.streaming import jobs as J
 from tests.conftest import assert_same_rows, duck
 
-ACTIVE_SQL = """
-SELECT project_id, max(created_at) AS last_commit_at, count(DISTINCT id) AS n_commits FROM commits
-WHERE created_at > TIMESTAMP '2017-04-01 00:00:00' AND created_at < TIMESTAMP '2017-07-01 00:00:00'
-GROUP BY project_id
-"""
-
-RATINGS_WITH_SOURCE_SQL = f"""
-SELECT committer_id AS user_id, project_id AS repo_id, project_id AS source_project_id, commits,
-       log10(commits) AS log10_commits FROM ({PR.LIVE_COMMIT_COUNTS_SQL}) l WHERE commits > 5
-UNION ALL
-SELECT l.committer_id, p.forked_from, l.project_id, l.commits, log10(l.commits)
-FROM ({PR.LIVE_COMMIT_COUNTS_SQL}) l JOIN projects p ON p.id = l.project_id AND p.owner_id = l.committer_id
-WHERE p.forked_from IS NOT NULL AND l.commits > 5
-"""
-
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_stream_results_equal_batch(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
     con = duck(d)
-    assert_same_rows(J.streaming_commit_counts(spark, d, str(tmp_path / "cc")), con, PR.COMMIT_COUNTS_SQL)
-    assert_same_rows(J.streaming_star_counts(spark, d, str(tmp_path / "sc")), con, PP.STARS_PER_REPO_SQL)
-    assert_same_rows(J.streaming_active_projects(spark, d, str(tmp_path / "ap")), con, ACTIVE_SQL)
-    assert_same_rows(J.streaming_commit_ratings(spark, d, str(tmp_path / "cr")), con, RATINGS_WITH_SOURCE_SQL)
+    assert_same_rows(J.streaming_commit_counts(spark, d, str(tmp_path / "cc")), con, J.STREAMING_COMMIT_COUNTS_SQL)
+    assert_same_rows(J.streaming_star_counts(spark, d, str(tmp_path / "sc")), con, J.STREAMING_STAR_COUNTS_SQL)
+    assert_same_rows(J.streaming_active_projects(spark, d, str(tmp_path / "ap")), con, J.STREAMING_ACTIVE_PROJECTS_SQL)
+    assert_same_rows(J.streaming_commit_ratings(spark, d, str(tmp_path / "cr")), con, J.STREAMING_COMMIT_RATINGS_SQL)
 
 
 def test_restart_and_batching(spark, sf001, tmp_path):
