@@ -8,6 +8,7 @@ in and out. Results always carry the original 64-bit ids.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -94,8 +95,20 @@ def load_factor_model(spark, path: str) -> FactorModel:
     return FactorModel(model, idmap("users"), idmap("items"), model.rank)
 
 
-def _blocks(df: DataFrame, blocks: int | None) -> int:
-    return blocks or max(1, df.sparkSession.sparkContext.defaultParallelism)
+# Ratings per ALS block: enough that a block's solve outweighs the cost of its task.
+ROWS_PER_BLOCK = 1_000_000
+
+
+def block_count(ratings: DataFrame, blocks: int | None = None) -> int:
+    """ALS user and item blocks: one per ``ROWS_PER_BLOCK`` ratings, at most the parallelism.
+
+    Small rating tables get few blocks, so an iteration is a handful of tasks;
+    large ones spread each solve step over every core of the cluster.
+    """
+    if blocks:
+        return blocks
+    cap = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
+    return max(1, min(cap, math.ceil(ratings.count() / ROWS_PER_BLOCK)))
 
 
 def als_estimator(
@@ -146,12 +159,12 @@ def train(
 ) -> FactorModel:
     """Fit ALS on a ratings table with 64-bit ids; see :class:`FactorModel`.
 
-    The block count defaults to the cluster's parallelism so each solve step
-    uses every core; a checkpoint folder keeps long iteration lineages short.
+    The block count follows the number of ratings (see :func:`block_count`);
+    a checkpoint folder keeps long iteration lineages short.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     encoded, umap, imap = encode_ratings(ratings, user, item, rating)
-    est = als_estimator(rank, max_iter, reg, implicit, alpha, nonnegative, seed, _blocks(ratings, blocks))
+    est = als_estimator(rank, max_iter, reg, implicit, alpha, nonnegative, seed, block_count(ratings, blocks))
     return FactorModel(est.fit(encoded), umap, imap, rank)
 
 

@@ -375,14 +375,13 @@ def cv_grid_search(
     _, train, _ = _star_split(spark, tables_dir, out)
     encoded, umap, imap = M.encode_ratings(train, "user_id", "repo_id", "rating")
     encoded = encoded.withColumn("fold", (seeded_hash(seed, "user", "item") % folds).cast("int")).cache()
-    blocks = max(1, spark.sparkContext.defaultParallelism)
-    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=blocks)
+    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=M.block_count(encoded))
     settings = sorted((r, it, reg) for r in ranks for it in max_iters for reg in reg_params)
     grid = [{als.rank: r, als.maxIter: it, als.regParam: reg} for r, it, reg in settings]
     cv = CrossValidator(
         estimator=als, estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction"),
-        foldCol="fold", parallelism=parallelism or max(1, min(8, spark.sparkContext.defaultParallelism)),
+        foldCol="fold", numFolds=folds, parallelism=parallelism or max(1, min(8, spark.sparkContext.defaultParallelism)),
         seed=seed,
     )
     fitted = cv.fit(encoded)
