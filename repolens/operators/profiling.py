@@ -128,3 +128,43 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the row that comes first in ``order_by`` (ties by all other columns).
+
+    ``min_by`` over a struct is a hash aggregate with a map-side partial step,
+    so a key repeated across a third of the table is reduced on every
+    partition before the shuffle instead of being sorted in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.dropDuplicates(list(keys))
+    tail = [c for c in rest if c not in order_by]
+    order = F.struct(*[F.col(c) for c in [*order_by, *tail]])
+    kept = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("_row"))
+    return kept.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def first_rows(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order: a preview or a size-capped working set."""
+    return df.orderBy(*order_by).limit(n)
+
+
+def clean_repos(repos: DataFrame) -> DataFrame:
+    """Repository rows from a text dump with typed fork parent and creation time.
+
+    The dump spells a missing parent ``\\N`` (or leaves it empty); those become
+    NULL, the parent becomes a 64-bit id and ``created_at`` a timestamp.
+    Columns that already have those types pass through unchanged.
+    """
+    types = dict(repos.dtypes)
+    cols = []
+    for c in repos.columns:
+        if c == "forked_from" and types[c] == "string":
+            cols.append(F.expr("try_cast(nullif(nullif(trim(forked_from), '\\\\N'), '') AS BIGINT)").alias(c))
+        elif c == "created_at" and types[c] == "string":
+            cols.append(F.to_timestamp_ntz(F.nullif(F.col(c), F.lit("\\N"))).alias(c))
+        else:
+            cols.append(F.col(c))
+    return repos.select(*cols)

@@ -330,3 +330,8 @@ def user_repo_lookup(projects: DataFrame, users: DataFrame) -> DataFrame:
         F.col("name").alias("repo_name"),
         "url",
     )
+
+
+def find_rows(df: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Point and list lookups: rows whose ``column`` is one of a short list of values."""
+    return df.filter(F.col(column).isin(list(values)))
