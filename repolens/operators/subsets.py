@@ -8,6 +8,7 @@ aggregate first, which keeps a hot project or user from loading one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -241,14 +242,22 @@ def sample_users(eligible: DataFrame, n: int, seed: int) -> DataFrame:
 
     Rows are ordered by a seeded hash of the id (ties by id), so every subset of
     size n is equally likely and the draw does not depend on partitioning. The
-    limit plans as a per-partition top-n followed by a final merge.
+    hash is uniform on [0, 2^32), so the n smallest draws lie below a bound
+    that keeps about n rows plus a margin; only rows under it reach the final
+    top-n merge, which then handles about n rows instead of n per partition.
+    If fewer than n rows fall under the bound it is doubled, so the result is
+    always exactly the n smallest draws.
     """
-    return (
-        eligible.withColumn("_draw", seeded_hash(seed, "id"))
-        .orderBy("_draw", "id")
-        .limit(n)
-        .drop("_draw")
-    )
+    drawn = eligible.withColumn("_draw", seeded_hash(seed, "id"))
+    total = drawn.count()
+    if total <= n:
+        return drawn.drop("_draw")
+    space = float(2**32)
+    bound = space * min(1.0, (n + 6.0 * math.sqrt(n) + 100.0) / total)
+    while bound < space and drawn.filter(F.col("_draw") < F.lit(int(bound))).count() < n:
+        bound *= 2.0
+    under = drawn.filter(F.col("_draw") < F.lit(int(min(bound, space))))
+    return under.orderBy("_draw", "id").limit(n).drop("_draw")
 
 
 def latest_commits(recent: DataFrame) -> DataFrame:

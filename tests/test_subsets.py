@@ -61,3 +61,21 @@ def test_user_sample_is_seeded_and_sized(spark, sf001):
     b = {r.id for r in P.user_sample(spark, sf001, n=10, seed=7, pinned=()).collect()}
     c = {r.id for r in P.user_sample(spark, sf001, n=10, seed=8, pinned=()).collect()}
     assert a == b and len(a) == 10 and a != c
+
+
+@pytest.mark.parametrize("n", [1, 37, 200, 365])
+def test_user_sample_equals_full_sort(spark, sf001, n):
+    from pyspark.sql import functions as F
+
+    from repolens.functions.predicates import seeded_hash
+    from repolens.operators import subsets as S
+    from repolens.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    eligible = S.engaged_users(t.users, t.watchers, t.projects)
+    brute = eligible.withColumn("_d", seeded_hash(42, "id")).orderBy("_d", "id").limit(n)
+    want = {r.id for r in brute.collect()}
+    got = [r.id for r in S.sample_users(eligible, n, 42).select("id").collect()]
+    assert len(got) == len(set(got)) == n
+    assert set(got) == want
+    assert eligible.filter(F.col("id").isin(got)).count() == n
