@@ -211,9 +211,14 @@ def engaged_users(
 
 
 def add_pinned_users(sample: DataFrame, users: DataFrame, pinned: Iterable[int]) -> DataFrame:
-    """Add the pinned users' rows, whatever their flags, keeping every user once."""
+    """Add the pinned users' rows, whatever their flags, keeping every user once.
+
+    The union is de-duplicated by id in one shuffle, so the sample's plan runs
+    once; an anti join of the pinned rows against the sample would run it twice.
+    Rows with the same id are the same user row, so which copy stays is moot.
+    """
     extra = users.filter(F.col("id").isin(list(pinned)))
-    return sample.unionByName(drop_if_in(extra, "id", sample.select("id")))
+    return sample.unionByName(extra).dropDuplicates(["id"])
 
 
 def cohort(users: DataFrame, watchers: DataFrame, projects: DataFrame, pinned: Iterable[int]) -> DataFrame:

@@ -17,21 +17,16 @@ from repolens.operators import profiling as Pr
 from repolens.operators import ratings as R
 from repolens.operators import splits as Sp
 from repolens.operators import subsets as S
+from repolens.plans import subsets as PS
 from repolens.plans.settings import COMMIT_THRESHOLD, PINNED_USERS, SEED
 from repolens.sources import text as X
 from repolens.sources.tables import SCHEMAS, load_tables
-from repolens.workspace import new_run_dir
+from repolens.workspace import materialize, new_run_dir
 
 RATING_FILE_COLUMNS = ("user_id", "repo_id", "log10_commits")
 STAR_FILE_COLUMNS = ("user_id", "repo_id", "rating")
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return a scan of it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or new_run_dir(spark, job)
 
@@ -278,8 +273,7 @@ SELECT count(*) AS n_pairs FROM ({OWN_STAR_RATINGS_SQL}) r WHERE rating = 6
 def cohort_star_ratings(spark: SparkSession, tables_dir: str, pinned: Iterable[int] = PINNED_USERS) -> DataFrame:
     """Own/star ratings of the engaged cohort plus the pinned users (lazy, unsplit)."""
     t = load_tables(spark, tables_dir)
-    members = S.cohort(t.users, t.watchers, t.projects, pinned)
-    stars = S.cohort_stars(t.watchers, members, t.projects)
+    members, stars = PS.cohort_members_and_stars(spark, tables_dir, pinned)
     repos = S.cohort_repos(t.projects, members, stars)
     return R.cohort_own_star_ratings(repos, stars).select("user_id", "repo_id", "rating", "created_at")
 
@@ -351,8 +345,7 @@ UNION ALL SELECT 'all', rating, count(*) FROM s GROUP BY rating
 def item_coverage(spark: SparkSession, tables_dir: str, pinned: Iterable[int] = PINNED_USERS) -> DataFrame:
     """Distinct cohort repositories beside distinct rated repositories."""
     t = load_tables(spark, tables_dir)
-    members = S.cohort(t.users, t.watchers, t.projects, pinned)
-    stars = S.cohort_stars(t.watchers, members, t.projects)
+    members, stars = PS.cohort_members_and_stars(spark, tables_dir, pinned)
     repos = S.cohort_repos(t.projects, members, stars)
     rated = R.cohort_own_star_ratings(repos, stars)
     tagged = repos.select(F.lit(1).alias("_side"), F.col("id").alias("_v")).unionByName(

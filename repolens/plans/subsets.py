@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from repolens.operators import subsets as S
 from repolens.plans.settings import LANGUAGE, PINNED_USERS, SAMPLE_SIZE, SEED, SNAPSHOT
 from repolens.sources.tables import load_tables
+from repolens.workspace import materialize, new_run_dir
 
 
 def recent_commits(spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT, months: int = 3) -> DataFrame:
@@ -250,14 +251,25 @@ WHERE {_REAL}
 """
 
 
-def _cohort(t, pinned: Iterable[int]) -> DataFrame:
-    return S.cohort(t.users, t.watchers, t.projects, pinned)
+def cohort_members_and_stars(
+    spark: SparkSession, tables_dir: str, pinned: Iterable[int] = PINNED_USERS, out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The cohort's ids and its stars on live projects, each written once and read back.
+
+    Several outputs test membership in the cohort and use its stars; reading
+    the written tables keeps each of them from re-running the per-user star
+    and ownership counts over the whole watchers and projects tables.
+    """
+    out = out_dir or new_run_dir(spark, "cohort")
+    t = load_tables(spark, tables_dir)
+    members = materialize(S.cohort(t.users, t.watchers, t.projects, pinned).select("id"), f"{out}/members")
+    stars = materialize(S.cohort_stars(t.watchers, members, t.projects), f"{out}/stars")
+    return members, stars
 
 
 def cohort_stars(spark: SparkSession, tables_dir: str, pinned: Iterable[int] = PINNED_USERS) -> DataFrame:
     """Stars that cohort users gave to live projects."""
-    t = load_tables(spark, tables_dir)
-    return S.cohort_stars(t.watchers, _cohort(t, pinned), t.projects)
+    return cohort_members_and_stars(spark, tables_dir, pinned)[1]
 
 
 COHORT_STARS_SQL = f"""
@@ -269,9 +281,8 @@ WHERE w.user_id IN ({_COHORT_IDS})
 
 def cohort_repos(spark: SparkSession, tables_dir: str, pinned: Iterable[int] = PINNED_USERS) -> DataFrame:
     """Projects the cohort owns or starred, each once, without deleted = 1."""
-    t = load_tables(spark, tables_dir)
-    members = _cohort(t, pinned)
-    return S.cohort_repos(t.projects, members, S.cohort_stars(t.watchers, members, t.projects))
+    members, stars = cohort_members_and_stars(spark, tables_dir, pinned)
+    return S.cohort_repos(load_tables(spark, tables_dir).projects, members, stars)
 
 
 COHORT_REPOS_SQL = f"""
@@ -284,7 +295,7 @@ WHERE (p.owner_id IN ({_COHORT_IDS}) OR p.id IN (SELECT repo_id FROM ({COHORT_ST
 def cohort_owned_count(spark: SparkSession, tables_dir: str, pinned: Iterable[int] = PINNED_USERS) -> DataFrame:
     """Number of projects owned by the cohort, forks and deleted ones included."""
     t = load_tables(spark, tables_dir)
-    owned = S.keep_if_in(t.projects, "owner_id", _cohort(t, pinned).select("id"))
+    owned = S.keep_if_in(t.projects, "owner_id", S.cohort(t.users, t.watchers, t.projects, pinned).select("id"))
     return owned.agg(F.count(F.lit(1)).alias("n"))
 
 
