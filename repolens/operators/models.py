@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.operators.splits import with_global_position
@@ -196,14 +196,33 @@ def top_items(fm: FactorModel, users: DataFrame, user: str, k: int) -> DataFrame
     return decoded.select(F.col("_u").alias(user), F.col("_i").alias("item"), "score")
 
 
+def top_items_for_user(fm: FactorModel, user_id: int, k: int, items: DataFrame | None = None) -> DataFrame:
+    """``(item, score)``: one user's k best items, ties by item id; empty for an unknown user.
+
+    The user's factor vector (rank floats) becomes a literal, so scoring every
+    item is a projection over the item factors with no join or cross product;
+    the top k is a per-partition heap merged once. ``items`` (one id column)
+    restricts the candidates.
+    """
+    spark = fm.model.userFactors.sparkSession
+    row = fm.user_factors().filter(F.col("id") == F.lit(int(user_id))).select("features").first()
+    if row is None:
+        return spark.createDataFrame([], "item bigint, score float")
+    user_vec = F.array(*[F.lit(float(x)).cast("float") for x in row["features"]])
+    candidates = fm.item_factors()
+    if items is not None:
+        keys = items.select(F.col(items.columns[0]).alias("id")).distinct()
+        candidates = candidates.join(keys, "id", "left_semi")
+    scored = candidates.select(F.col("id").alias("item"), dot(F.col("features"), user_vec).cast("float").alias("score"))
+    return scored.orderBy(F.desc("score"), F.asc("item")).limit(k)
+
+
 def rank_within_user(df: DataFrame, user: str, item: str, score: str = "score", k: int | None = None) -> DataFrame:
     """Number each user's rows 1.. by score descending, ties by item; keep the first k.
 
     Each user's list is already bounded by the top-k step, so this window holds
     at most a few hundred rows per user.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(user).orderBy(F.desc(score), F.asc(item))
     ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k) if k else ranked

@@ -168,13 +168,15 @@ def commit_recommendations_unseen(
 
 
 def user_top_recommendations(spark: SparkSession, tables_dir: str, user_id: int = 3, k: int = 25) -> DataFrame:
-    """One user's k best-scored repositories with owner login, name and URL."""
+    """One user's k best-scored repositories with owner login, name and URL.
+
+    Repositories missing from the lookup drop out after ranking, so a user
+    can get fewer than k rows.
+    """
     fm, _ = commit_model(spark, tables_dir)
-    one = spark.createDataFrame([(int(user_id),)], "user_id bigint")
-    top = M.rank_within_user(M.top_items(fm, one, "user_id", k), "user_id", "item", k=k)
-    lookup = _lookup(spark, tables_dir)
-    ranked = top.select(F.col("item").alias("repo_id"), "rank", "score")
-    return ranked.join(lookup, "repo_id").select(
+    top = M.top_items_for_user(fm, user_id, k).withColumn("user_id", F.lit(int(user_id)).cast("bigint"))
+    ranked = M.rank_within_user(top, "user_id", "item").select(F.col("item").alias("repo_id"), "rank", "score")
+    return ranked.join(_lookup(spark, tables_dir), "repo_id").select(
         "user_id", "login", "repo_id", "forked_from", "repo_name", "url",
         F.col("rank").cast("int"), F.col("score").cast("float"),
     )
@@ -183,9 +185,8 @@ def user_top_recommendations(spark: SparkSession, tables_dir: str, user_id: int
 def recommend_for_login(spark: SparkSession, tables_dir: str, login: str = "quillmason", k: int = 10) -> DataFrame:
     """The k best lookup repositories for one login, scored with the commit model.
 
-    The login resolves to its smallest user id in the lookup; that user's
-    factor vector (rank floats) becomes a literal, so scoring every repository
-    is a projection over the item factors with no join against the user.
+    The login resolves to its smallest user id in the lookup; every lookup
+    repository the model knows is scored against that user's factor vector.
     """
     schema = "rank int, repo_id bigint, login string, repo_name string, url string, score float"
     lookup = _lookup(spark, tables_dir)
@@ -193,14 +194,8 @@ def recommend_for_login(spark: SparkSession, tables_dir: str, login: str = "quil
     if uid is None:
         return spark.createDataFrame([], schema)
     fm, _ = commit_model(spark, tables_dir)
-    vec = fm.user_factors().filter(F.col("id") == uid).select("features").first()
-    if vec is None:
-        return spark.createDataFrame([], schema)
-    user_vec = F.array(*[F.lit(float(x)).cast("float") for x in vec["features"]])
-    items = S.keep_if_in(fm.item_factors(), "id", lookup.select("repo_id"))
-    scored = items.select(F.col("id").alias("repo_id"), M.dot(F.col("features"), user_vec).alias("score"))
-    top = scored.orderBy(F.desc("score"), F.asc("repo_id")).limit(k)
-    ranked = M.rank_within_user(top.withColumn("_all", F.lit(1)), "_all", "repo_id")
+    top = M.top_items_for_user(fm, uid, k, items=lookup.select("repo_id")).withColumn("_u", F.lit(1))
+    ranked = M.rank_within_user(top, "_u", "item").select(F.col("item").alias("repo_id"), "rank", "score")
     return ranked.join(lookup, "repo_id").select(
         F.col("rank").cast("int"), "repo_id", "login", "repo_name", "url", F.col("score").cast("float")
     )
