@@ -95,20 +95,24 @@ def load_factor_model(spark, path: str) -> FactorModel:
     return FactorModel(model, idmap("users"), idmap("items"), model.rank)
 
 
-# Ratings per ALS block: enough that a block's solve outweighs the cost of its task.
-ROWS_PER_BLOCK = 1_000_000
+# Fewest ratings worth a block of their own: below this a block's solve is cheaper
+# than the task that runs it.
+MIN_ROWS_PER_BLOCK = 1_000
 
 
-def block_count(ratings: DataFrame, blocks: int | None = None) -> int:
-    """ALS user and item blocks: one per ``ROWS_PER_BLOCK`` ratings, at most the parallelism.
+def block_count(ratings: DataFrame, blocks: int | None = None, concurrent_fits: int = 1) -> int:
+    """ALS user and item blocks: the cores one fit may use, but no block under ``MIN_ROWS_PER_BLOCK``.
 
-    Small rating tables get few blocks, so an iteration is a handful of tasks;
-    large ones spread each solve step over every core of the cluster.
+    A fit alone on the cluster spreads each solve step over every core; fits
+    run side by side (a grid search, a rank sweep) share the cores, so each
+    takes its share. Tiny rating tables get few blocks, so an iteration is a
+    handful of tasks.
     """
     if blocks:
         return blocks
-    cap = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(cap, math.ceil(ratings.count() / ROWS_PER_BLOCK)))
+    parallelism = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
+    cores = max(1, parallelism // max(1, concurrent_fits))
+    return max(1, min(cores, math.ceil(ratings.count() / MIN_ROWS_PER_BLOCK)))
 
 
 def als_estimator(
@@ -156,6 +160,7 @@ def train(
     nonnegative: bool = False,
     seed: int = 42,
     blocks: int | None = None,
+    concurrent_fits: int = 1,
 ) -> FactorModel:
     """Fit ALS on a ratings table with 64-bit ids; see :class:`FactorModel`.
 
@@ -164,7 +169,8 @@ def train(
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     encoded, umap, imap = encode_ratings(ratings, user, item, rating)
-    est = als_estimator(rank, max_iter, reg, implicit, alpha, nonnegative, seed, block_count(ratings, blocks))
+    est = als_estimator(rank, max_iter, reg, implicit, alpha, nonnegative, seed,
+                         block_count(ratings, blocks, concurrent_fits))
     return FactorModel(est.fit(encoded), umap, imap, rank)
 
 

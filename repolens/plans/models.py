@@ -83,11 +83,20 @@ def _publishable(ranked: DataFrame, lookup: DataFrame, users: DataFrame) -> Data
     )
 
 
+def _fingerprint(factors: DataFrame) -> tuple:
+    """Row count and an order-free checksum of (id, features): one pass, no shuffle."""
+    row = factors.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("id", "features").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return row["n"], row["h"]
+
+
 def _check_reload(fm: M.FactorModel, path: str, spark: SparkSession) -> M.FactorModel:
     fm.save(path)
     again = M.load_factor_model(spark, path)
     for a, b in ((fm.user_factors(), again.user_factors()), (fm.item_factors(), again.item_factors())):
-        if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
+        if _fingerprint(a) != _fingerprint(b):
             raise RuntimeError(f"model reloaded from {path} differs from the fitted model")
     return again
 
@@ -295,8 +304,11 @@ def random_baseline_rmse(spark: SparkSession, tables_dir: str, seed: int = SEED,
     return E.random_baseline(flagged.filter("scorable"), "rating", ["user_id", "repo_id"], seed=seed)
 
 
-def _fit_star(train: DataFrame, rank: int, max_iter: int = 15, reg: float = 0.1, seed: int = SEED) -> M.FactorModel:
-    return M.train(train, "user_id", "repo_id", "rating", rank, max_iter, reg, nonnegative=True, seed=seed)
+def _fit_star(
+    train: DataFrame, rank: int, max_iter: int = 15, reg: float = 0.1, seed: int = SEED, concurrent_fits: int = 1,
+) -> M.FactorModel:
+    return M.train(train, "user_id", "repo_id", "rating", rank, max_iter, reg, nonnegative=True, seed=seed,
+                   concurrent_fits=concurrent_fits)
 
 
 def explicit_model_evaluation(
@@ -338,7 +350,7 @@ def rank_sweep_evaluation(
     mean = E.mean_baseline(flagged, "rating").first()
 
     def one(rank: int) -> tuple:
-        fm = _fit_star(train, rank, max_iter, reg, seed)
+        fm = _fit_star(train, rank, max_iter, reg, seed, concurrent_fits=max(1, parallelism))
         tr = _rmse(M.score_pairs(fm, train, "user_id", "repo_id"), "rating")
         te = _rmse(M.score_pairs(fm, scorable, "user_id", "repo_id"), "rating")
         return (int(rank), tr, te, mean["rmse"], int(mean["n_scored"]))
@@ -370,13 +382,15 @@ def cv_grid_search(
     _, train, _ = _star_split(spark, tables_dir, out)
     encoded, umap, imap = M.encode_ratings(train, "user_id", "repo_id", "rating")
     encoded = encoded.withColumn("fold", (seeded_hash(seed, "user", "item") % folds).cast("int")).cache()
-    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=M.block_count(encoded))
+    threads = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
+    blocks = M.block_count(encoded, concurrent_fits=threads)
+    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=blocks)
     settings = sorted((r, it, reg) for r in ranks for it in max_iters for reg in reg_params)
     grid = [{als.rank: r, als.maxIter: it, als.regParam: reg} for r, it, reg in settings]
     cv = CrossValidator(
         estimator=als, estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction"),
-        foldCol="fold", numFolds=folds, parallelism=parallelism or max(1, min(8, spark.sparkContext.defaultParallelism)),
+        foldCol="fold", numFolds=folds, parallelism=threads,
         seed=seed,
     )
     fitted = cv.fit(encoded)
