@@ -141,36 +141,43 @@ def commit_recommendations(
     return recs
 
 
+def top_unseen(fm: M.FactorModel, users: DataFrame, rated: DataFrame, k: int, out: str) -> DataFrame:
+    """``(user_id, item, score, rank)``: each user's k best items among those it has not rated.
+
+    ``rated`` holds ``(user_id, item)``. Each user needs k plus its number of
+    rated items as candidates to be sure of k unseen ones. Users are grouped
+    by that history length rounded up to a power of two, and each group asks
+    only for what it needs, so one heavy user never raises the candidate
+    count of the others. The exclusion is an anti join on (user, item).
+    """
+    spark = users.sparkSession
+    history = S.keep_if_in(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", users)
+    history = history.withColumn("bucket", F.ceil(F.log2(F.col("n").cast("double"))).cast("int"))
+    history = PR.materialize(history, f"{out}/history")
+    fresh = S.drop_if_in(users.select("user_id").distinct(), "user_id", history.select("user_id"))
+    # At most 64 buckets: the history lengths are below 2^63.
+    buckets = sorted(r["bucket"] for r in history.select("bucket").distinct().collect())
+    candidates = M.top_items(fm, fresh, "user_id", k)
+    for b in buckets:
+        users_b = history.filter(F.col("bucket") == b).select("user_id")
+        candidates = candidates.unionByName(M.top_items(fm, users_b, "user_id", k + 2 ** b))
+    unseen = candidates.join(rated.select("user_id", "item"), ["user_id", "item"], "left_anti")
+    return M.rank_within_user(unseen, "user_id", "item", k=k)
+
+
 def commit_recommendations_unseen(
     spark: SparkSession, tables_dir: str, k: int = 50, out_dir: str | None = None
 ) -> DataFrame:
     """Like :func:`commit_recommendations`, leaving out repositories the user has rated.
 
-    Each user needs k plus its number of rated repositories candidates to be
-    sure of k unseen ones. Users are grouped by that history length rounded up
-    to a power of two, and each group asks only for what it needs, so one heavy
-    user never raises the candidate count of the others. The exclusion is an
-    anti join on (user, repository).
+    See :func:`top_unseen` for how each user gets exactly enough candidates.
     """
     out = out_dir or new_run_dir(spark, "commit_recommendations_unseen")
     fm, ratings = commit_model(spark, tables_dir)
     lookup = _lookup(spark, tables_dir)
     served = _served_users(lookup, ratings)
     rated = ratings.select("user_id", F.col("repo_id").alias("item")).distinct()
-    history = S.keep_if_in(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", served)
-    history = history.withColumn("bucket", F.ceil(F.log2(F.col("n").cast("double"))).cast("int"))
-    history = PR.materialize(history, f"{out}/history")
-    buckets = sorted(r["bucket"] for r in history.select("bucket").distinct().collect())
-    parts = []
-    for b in buckets:
-        users_b = history.filter(F.col("bucket") == b).select("user_id")
-        parts.append(M.top_items(fm, users_b, "user_id", k + 2 ** b))
-    schema = "user_id bigint, item bigint, score float"
-    candidates = spark.createDataFrame([], schema)
-    for p in parts:
-        candidates = candidates.unionByName(p)
-    unseen = candidates.join(rated, ["user_id", "item"], "left_anti")
-    top = M.rank_within_user(unseen, "user_id", "item", k=k)
+    top = top_unseen(fm, served, rated, k, out)
     recs = _publishable(top.withColumnRenamed("user_id", "recs_for_userid"), lookup,
                         load_tables(spark, tables_dir).users)
     return PR.materialize(recs, f"{out}/recommendations")
@@ -435,3 +442,38 @@ def implicit_holdout_evaluation(
         "rmse",
     )
 
+
+def implicit_ranking_evaluation(
+    spark: SparkSession, tables_dir: str, ks: Sequence[int] = (10, 25, 50), test_fraction: float = 0.2,
+    rank: int = 50, max_iter: int = 20, reg: float = 10.0, alpha: float = 20.0, seed: int = SEED,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Precision and recall at k of the implicit commit model on held-out (user, repository) pairs.
+
+    Squared error says little about an implicit-feedback model, whose scores
+    are confidences rather than ratings; what matters is whether the
+    repositories a user went on to commit to rank high. Each distinct pair is
+    held out with probability ``test_fraction`` (a seeded hash, so the draw is
+    repeatable); the model is fitted on the rest, and every user with held-out
+    pairs that the model knows gets its top k unseen repositories. One row per
+    k: the users evaluated, the hits, and precision and recall averaged over
+    those users.
+    """
+    out = out_dir or new_run_dir(spark, "implicit_ranking_evaluation")
+    rows = PR.commit_rating_table(spark, tables_dir)
+    pairs = rows.groupBy("user_id", "repo_id").agg(F.max("log10_commits").alias("log10_commits"))
+    parted = Sp.random_split_weighted(pairs, ["user_id", "repo_id"], (1.0 - test_fraction, test_fraction),
+                                      ("train", "test"), seed=seed)
+    parted = PR.materialize(parted, f"{out}/parts")
+    train = parted.filter(F.col("part") == "train")
+    held = parted.filter(F.col("part") == "test").select("user_id", F.col("repo_id").alias("item"))
+    fm = M.train(train, "user_id", "repo_id", "log10_commits", rank, max_iter, reg, implicit=True, alpha=alpha,
+                 seed=seed)
+    users = S.keep_if_in(held.select("user_id").distinct(), "user_id", train.select("user_id"))
+    rated = train.select("user_id", F.col("repo_id").alias("item"))
+    top = PR.materialize(top_unseen(fm, users, rated, max(ks), out), f"{out}/top")
+    parts = [E.ranking_metrics(top.filter(F.col("rank") <= k), held, "user_id", "item", k) for k in ks]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

@@ -148,3 +148,26 @@ def test_holdout_parts(spark, sf001):
     total = PR.commit_rating_table(spark, sf001).count()
     assert sum(r["n_rows"] for r in rows.values()) == total
     assert rows["train"]["n_scored"] == rows["train"]["n_rows"]
+
+
+def test_ranking_metrics_by_hand(spark):
+    from repolens.operators.evaluation import ranking_metrics
+
+    # Made-up lists: user 1 hits 2 of its 3 held-out items, user 2 hits none,
+    # user 3 has no held-out items and is not evaluated.
+    recs = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 20), (2, 21), (3, 30)], "u bigint, i bigint")
+    held = spark.createDataFrame([(1, 10), (1, 12), (1, 13), (2, 22), (4, 40)], "u bigint, i bigint")
+    row = ranking_metrics(recs, held, "u", "i", 3).first()
+    assert (row["k"], row["n_users"], row["n_hits"]) == (3, 2, 2)
+    assert math.isclose(row["precision_at_k"], (2 / 3 + 0) / 2)
+    assert math.isclose(row["recall_at_k"], (2 / 3 + 0) / 2)
+
+
+def test_ranking_evaluation_laws(spark, sf001):
+    rows = {r["k"]: r for r in P.implicit_ranking_evaluation(spark, sf001, ks=(5, 20)).collect()}
+    assert set(rows) == {5, 20}
+    for k, r in rows.items():
+        assert r["n_users"] > 0 and 0 <= r["n_hits"] <= k * r["n_users"]
+        assert 0.0 <= r["precision_at_k"] <= 1.0 and 0.0 <= r["recall_at_k"] <= 1.0
+    # A longer list can only find more of the held-out pairs.
+    assert rows[20]["n_hits"] >= rows[5]["n_hits"] and rows[20]["recall_at_k"] >= rows[5]["recall_at_k"]
