@@ -50,7 +50,7 @@ def commit_model(
     Ratings are materialized once under the shared folder; the pair is cached
     for the session so later jobs reuse the same fit.
     """
-    key = (id(spark), tables_dir, rank, max_iter, reg, alpha, seed)
+    key = (spark.sparkContext.applicationId, tables_dir, rank, max_iter, reg, alpha, seed)
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
