@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.operators.splits import with_global_position
-from repolens.workspace import ensure_checkpoint_dir
+from repolens.workspace import ensure_checkpoint_dir, path_exists
 
 INT_MAX = 2**31 - 1
 
@@ -77,20 +77,15 @@ class FactorModel:
 
 
 def load_factor_model(spark, path: str) -> FactorModel:
-    """Restore a model written by :meth:`FactorModel.save`."""
-    import os
+    """Restore a model written by :meth:`FactorModel.save`.
 
+    A side without a saved id map used plain casts when it was fitted.
+    """
     model = ALSModel.load(f"{path}/als")
 
     def idmap(side: str) -> IdMap:
         p = f"{path}/{side}_ids"
-        local = p.replace("file:", "", 1)
-        if "://" in p and not p.startswith("file:"):
-            try:
-                return IdMap(spark.read.parquet(p))
-            except Exception:
-                return IdMap(None)
-        return IdMap(spark.read.parquet(p)) if os.path.exists(local) else IdMap(None)
+        return IdMap(spark.read.parquet(p)) if path_exists(spark, p) else IdMap(None)
 
     return FactorModel(model, idmap("users"), idmap("items"), model.rank)
 

@@ -116,6 +116,19 @@ def test_large_ids_are_mapped(spark):
     assert scored.count() == len(rows)
 
 
+def test_saved_model_keeps_id_maps(spark, tmp_path):
+    big = 2**40
+    rows = [(big + u, 7 + i, 1.0 + (u + i) % 3) for u in range(6) for i in range(5)]
+    df = spark.createDataFrame(rows, "u bigint, i bigint, r double")
+    fm = M.train(df, "u", "i", "r", rank=3, max_iter=3, reg=0.1, seed=1)
+    fm.save(str(tmp_path / "m"))
+    again = M.load_factor_model(spark, str(tmp_path / "m"))
+    assert again.users.table is not None and again.items.table is None
+    before = {(r.u, r.i): r.score for r in M.score_pairs(fm, df, "u", "i").collect()}
+    after = {(r.u, r.i): r.score for r in M.score_pairs(again, df, "u", "i").collect()}
+    assert before == after and len(after) == len(rows)
+
+
 def test_planted_groups_beat_baselines(spark):
     # Made-up ratings: two user groups that each like their own item group.
     rows = []
