@@ -455,9 +455,10 @@ def implicit_ranking_evaluation(
     repositories a user went on to commit to rank high. Each distinct pair is
     held out with probability ``test_fraction`` (a seeded hash, so the draw is
     repeatable); the model is fitted on the rest, and every user with held-out
-    pairs that the model knows gets its top k unseen repositories. One row per
-    k: the users evaluated, the hits, and precision and recall averaged over
-    those users.
+    pairs that the model knows gets its top k unseen repositories. The most
+    popular unseen repositories are scored the same way as a baseline. One
+    row per method and k: the users evaluated, the hits, and precision and
+    recall averaged over those users.
     """
     out = out_dir or new_run_dir(spark, "implicit_ranking_evaluation")
     rows = PR.commit_rating_table(spark, tables_dir)
@@ -472,8 +473,13 @@ def implicit_ranking_evaluation(
     users = S.keep_if_in(held.select("user_id").distinct(), "user_id", train.select("user_id"))
     rated = train.select("user_id", F.col("repo_id").alias("item"))
     top = PR.materialize(top_unseen(fm, users, rated, max(ks), out), f"{out}/top")
-    parts = [E.ranking_metrics(top.filter(F.col("rank") <= k), held, "user_id", "item", k) for k in ks]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+    parts = [
+        E.ranking_metrics(top.filter(F.col("rank") <= k), held, "user_id", "item", k)
+        .select(F.lit("als").alias("method"), "*")
+        for k in ks
+    ]
+    popular = E.popularity_ranking_metrics(rated, held, "user_id", "item", ks)
+    result = popular.select(F.lit("popularity").alias("method"), "*")
+    for p in parts:
+        result = p.unionByName(result)
     return result

@@ -177,10 +177,46 @@ def test_ranking_metrics_by_hand(spark):
 
 
 def test_ranking_evaluation_laws(spark, sf001):
-    rows = {r["k"]: r for r in P.implicit_ranking_evaluation(spark, sf001, ks=(5, 20)).collect()}
-    assert set(rows) == {5, 20}
-    for k, r in rows.items():
+    out = P.implicit_ranking_evaluation(spark, sf001, ks=(5, 20)).collect()
+    assert sorted((r["method"], r["k"]) for r in out) == [("als", 5), ("als", 20), ("popularity", 5), ("popularity", 20)]
+    for r in out:
+        k = r["k"]
         assert r["n_users"] > 0 and 0 <= r["n_hits"] <= k * r["n_users"]
         assert 0.0 <= r["precision_at_k"] <= 1.0 and 0.0 <= r["recall_at_k"] <= 1.0
     # A longer list can only find more of the held-out pairs.
-    assert rows[20]["n_hits"] >= rows[5]["n_hits"] and rows[20]["recall_at_k"] >= rows[5]["recall_at_k"]
+    for method in ("als", "popularity"):
+        rows = {r["k"]: r for r in out if r["method"] == method}
+        assert rows[20]["n_hits"] >= rows[5]["n_hits"] and rows[20]["recall_at_k"] >= rows[5]["recall_at_k"]
+
+
+@pytest.mark.parametrize("k", [1, 3, 8])
+def test_popularity_ranking_matches_brute_force(spark, k):
+    import random
+
+    from repolens.operators.evaluation import popularity_ranking_metrics
+
+    # Made-up pairs: user 0 holds about a quarter of the training rows.
+    rng = random.Random(k)
+    train = {(0, i) for i in range(0, 40, 1) if i % 3 != 1}
+    train |= {(u, rng.randint(0, 45)) for u in range(1, 25) for _ in range(rng.randint(1, 6))}
+    held = {(u, rng.randint(0, 50)) for u in range(0, 27) for _ in range(3)} - train
+    held |= {(0, 2)}  # also in training: never a hit
+    pop = {}
+    for _, i in train:
+        pop[i] = pop.get(i, 0) + 1
+    order = sorted(pop, key=lambda i: (-pop[i], i))
+    prec, rec = [], []
+    for u in sorted({u for u, _ in train}):
+        seen = {i for v, i in train if v == u}
+        wanted = {i for v, i in held if v == u} - seen
+        if not wanted:
+            continue
+        hits = len(wanted & set([i for i in order if i not in seen][:k]))
+        prec.append(hits)
+        rec.append(hits / len(wanted))
+    tdf = spark.createDataFrame(sorted(train), "u bigint, i bigint")
+    hdf = spark.createDataFrame(sorted(held), "u bigint, i bigint")
+    row = popularity_ranking_metrics(tdf, hdf, "u", "i", [k]).first()
+    assert (row["n_users"], row["n_hits"]) == (len(prec), sum(prec))
+    assert math.isclose(row["precision_at_k"], sum(prec) / k / len(prec))
+    assert math.isclose(row["recall_at_k"], sum(rec) / len(rec))
