@@ -221,8 +221,9 @@ def top_items_for_user(fm: FactorModel, user_id: int, k: int, items: DataFrame |
 def rank_within_user(df: DataFrame, user: str, item: str, score: str = "score", k: int | None = None) -> DataFrame:
     """Number each user's rows 1.. by score descending, ties by item; keep the first k.
 
-    Each user's list is already bounded by the top-k step, so this window holds
-    at most a few hundred rows per user.
+    With ``k`` set, Spark plans a group limit on each partition before the
+    shuffle (``WindowGroupLimit``), so even a user with a huge candidate list
+    sends at most k rows per partition to the task that ranks it.
     """
     w = Window.partitionBy(user).orderBy(F.desc(score), F.asc(item))
     ranked = df.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -51,3 +51,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all(len(s.split(",")) <= 4 for s in schemas), schemas
     assert "PushedFilters" in plan
+
+
+def test_per_user_ranking_limits_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from repolens.operators import models as M
+
+    # Made-up candidates: one user holds a third of them.
+    df = spark.range(3000).select((F.col("id") % 3).alias("user_id"), F.col("id").alias("item"),
+                                  F.rand(1).alias("score"))
+    plan = _plan(M.rank_within_user(df, "user_id", "item", k=5))
+    assert plan.count("WindowGroupLimit") == 2
