@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import bpe, decontamination, licenses, pii, quality, simhash, sketches
+from repolens.llm import bpe, decontamination, language_model, licenses, pii, quality, repeats, simhash, sketches
 from repolens.llm.tables import fold, read
 
 
@@ -65,3 +65,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence text, header or notice in the documents."""
     return licenses.license_notices(read(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's score under a bigram model of all folds but one."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id") == 1).alias("held_out"))
+    return language_model.score(docs)
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that also start earlier in the corpus."""
+    rows = repeats.without_repeats(read(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -84,18 +84,18 @@ _CHECKS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, strict, loose)``: settled spans, and candidates that overlap none of them."""
+def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(row, strict, loose)``: each row, its settled spans, and candidates that overlap none of them."""
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     hints = {"email": whole.contains("@"), "phone": whole.contains("+"), "address": whole.rlike(r"[(\[]at[)\]]")}
     digit = whole.rlike("[0-9]")
     found = {k: F.when(hints.get(k, digit), _matches(whole, k)).otherwise(F.array()) for k in KINDS}
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), *[found[k].alias(k) for k in KINDS])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *[found[k].alias(k) for k in KINDS])
     valid = lambda check: lambda span: check(span["value"])
     strict = F.concat(*[F.filter(k, valid(_CHECKS[k])) for k in STRICT])
-    rows = rows.select("doc_id", strict.alias("strict"), F.concat(*KINDS[4:]).alias("loose"))
+    rows = rows.select("row", strict.alias("strict"), F.concat(*KINDS[4:]).alias("loose"))
     apart = lambda s: ~F.exists("strict", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
-    return rows.select("doc_id", "strict", F.filter("loose", apart).alias("loose"))
+    return rows.select("row", "strict", F.filter("loose", apart).alias("loose"))
 
 
 def votes(span: Column) -> list[Column]:
@@ -165,30 +165,62 @@ def logistic_weights(rows: list[tuple[tuple[bool, ...], float, float]], rounds:
     return weights
 
 
-def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, strict, spans)`` for every row: settled spans, and all spans found.
-
-    Spans have ``kind``, ``start``, ``end`` (code points, end exclusive) and
-    ``value``, ordered by start, then kind. A NULL or empty text has none.
-    """
-    found = stored(candidates(docs, doc_id, text), "candidates")
+def learned_weights(found: DataFrame) -> list[float]:
+    """Fit the span classifier on all candidates, without labels."""
     spans = found.select(F.explode(F.concat("strict", "loose")).alias("s"))
-    votes_, traits_ = votes(F.col("s")), traits(F.col("s"))
-    n = len(votes_)
-    counts = spans.select(F.array(*votes_).alias("v"), F.array(*traits_).alias("t")).groupBy("v", "t").count().collect()
+    grouped = spans.select(F.array(*votes(F.col("s"))).alias("v"), F.array(*traits(F.col("s"))).alias("t")).groupBy("v", "t").count()
+    counts = [(tuple(v), tuple(t), n) for v, t, n in grouped.orderBy("v", "t").collect()]
     patterns: dict[tuple[int, ...], int] = {}
-    for v, _, count in counts:
-        patterns[tuple(v[:n])] = patterns.get(tuple(v[:n]), 0) + count
+    for v, _, n in counts:
+        patterns[v] = patterns.get(v, 0) + n
     belief = reliabilities(patterns)
-    weights = logistic_weights([(tuple(t), belief[tuple(v)], count) for v, t, count in counts])
+    return logistic_weights([(t, belief[v], n) for v, t, n in counts])
+
+
+def _all_spans(weights: list[float]) -> Column:
+    """Settled spans and the candidates that the classifier takes for personal data."""
 
     def likely(span: Column) -> Column:
         parts = [F.when(t, w).otherwise(0.0) for t, w in zip(traits(span), weights[1:])]
         return reduce(lambda a, b: a + b, parts, F.lit(weights[0])) > 0
 
-    order = lambda spans: F.array_sort(F.transform(spans, _sortable))
-    rows = found.select("doc_id", order("strict").alias("strict"), order(F.concat("strict", F.filter("loose", likely))).alias("spans"))
-    return rows
+    return _ordered(F.concat("strict", F.filter("loose", likely)))
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """``(doc_id, strict, spans)`` for every row: settled spans, and all spans found.
+
+    Spans have ``kind``, ``start``, ``end`` (code points, end exclusive) and
+    ``value``, ordered by start, then kind. A NULL or empty text has none.
+    """
+    found = candidates(docs.select("doc_id", "text")).select("row.doc_id", "strict", "loose")
+    found = stored(found, "candidates")
+    return found.select("doc_id", _ordered("strict").alias("strict"), _all_spans(learned_weights(found)).alias("spans"))
+
+
+def masked(docs: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs``, with personal data in ``text`` replaced by ``<kind>``.
+
+    Where spans overlap, the first gives the kind. A NULL text stays NULL.
+    """
+    found = candidates(docs)
+    weights = learned_weights(stored(found.select("strict", "loose"), "candidates"))
+    text = F.col("row")["text"]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def cut(done: Column, span: Column) -> Column:
+        parts = F.array(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.concat(F.lit("<"), span["kind"], F.lit(">")))
+        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], parts)).otherwise(done["parts"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+    rest = lambda done: F.array_join(F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, F.length(text)))), "")
+    found = found.select("row", _all_spans(weights).alias("spans"))
+    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, cut, rest)).otherwise(text)
+    return found.select([(clean if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
+def _ordered(spans: Column | str) -> Column:
+    return F.array_sort(F.transform(spans, _sortable))
 
 
 def _sortable(span: Column) -> Column:
