@@ -70,8 +70,8 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column and each row's offsets; NULL reads as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a string (UTF-8) or binary column and each row's offsets; NULL reads as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)

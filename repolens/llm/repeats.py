@@ -6,15 +6,16 @@ The search works like suffix-array construction by prefix doubling: positions
 are ranked by growing prefixes, Spark sorts the ranks, positions whose rank is
 unique drop out, and the rest go on until the prefix has full length.
 
-Ranks are hashes, so equal prefixes have equal ranks without a renumbering. The
-first round need not rank every position: among the short prefixes inside a
-string of full length, the one with the smallest hash is a fixed landmark, and
-neighbouring strings mostly share it. So the first round ranks landmarks
-together with the passage of strings that share them:
+Ranks are hashes, so equal prefixes have equal ranks without a renumbering. A
+round need not rank every position: among the short prefixes inside a string
+of full length, the one with the smallest hash is a fixed landmark, and
+neighbouring strings mostly share it. So each round ranks landmarks together
+with the passage of all strings that share them:
 
 1. a landmark found once: none of its strings repeats;
 2. the whole passage found before: all of its strings repeat;
-3. else the passage's strings are ranked one by one at full length.
+3. else the passage's strings go on to the next round, with prefixes of twice
+   the length. In the last round each string is its own landmark.
 
 Every shuffle deals rows by hash and reads them as a sorted stream, so no group
 is ever held in memory.
@@ -23,6 +24,7 @@ is ever held in memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +34,15 @@ from pyspark.sql import functions as F
 from repolens.llm.batches import SLICE_BYTES, byte_codes, span_hashes, text_bytes
 from repolens.llm.tables import stored
 
-LENGTH, PREFIX = 100, 25
-_STRINGS = LENGTH - PREFIX + 1
+LENGTH = 100
+#: Prefix lengths of the rounds.
+PREFIXES = (25, 50, LENGTH)
 _CODES, _OTHER_CODES = byte_codes(), byte_codes(seed=2)
 _COUNT_BITS, _START_BITS = 8, 40
 
 #: A row: document, and packed in one number a tag of its text, a first string's start and how many follow.
 _PLACES = "doc long, place long"
+_NAMES = ["rank", "whole", "doc", "place"]
 
 
 def _pack(tag: np.ndarray, start: np.ndarray, count: np.ndarray | int) -> np.ndarray:
@@ -49,17 +53,18 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (place >> _COUNT_BITS) & ((1 << _START_BITS) - 1), place & ((1 << _COUNT_BITS) - 1)
 
 
-def passages(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def passages(data: np.ndarray, offsets: np.ndarray, prefix: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Landmark hash, passage hash, text number, start and number of strings of every passage."""
+    strings = LENGTH - prefix + 1
     for a in range(0, max(len(data) - LENGTH + 1, 0), SLICE_BYTES):
         part = data[a : a + SLICE_BYTES + LENGTH - 1]
         codes = _CODES[part]
-        starts = np.arange(len(part) - PREFIX + 1)
-        prefix = span_hashes(codes, starts, starts + PREFIX)
-        least = (prefix & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
+        starts = np.arange(len(part) - prefix + 1)
+        ranks = span_hashes(codes, starts, starts + prefix)
+        least = (ranks & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
         span = 1
-        while span < _STRINGS:
-            step = min(span, _STRINGS - span)
+        while span < strings:
+            step = min(span, strings - span)
             least = np.minimum(least[:-step], least[step:])
             span += step
         landmark = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -75,44 +80,63 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
         start, last = inside[first], inside[np.append(first[1:], len(inside)) - 1]
         whole = span_hashes(_OTHER_CODES[part], start, last + LENGTH) + (landmark[start] - start).astype(np.uint64)
         row = np.searchsorted(offsets, start + a, "right") - 1
-        yield prefix[landmark[start]], whole, row, start + a - offsets[row], last - start + 1
+        yield ranks[landmark[start]], whole, row, start + a - offsets[row], last - start + 1
 
 
 def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for rank, whole, row, start, count in passages(*text_bytes(batch.column(2))):
+        for rank, whole, row, start, count in passages(*text_bytes(batch.column(2)), PREFIXES[0]):
             columns = [rank.view(np.int64), whole.view(np.int64), doc[row], _pack(tag[row], start, count)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["rank", "whole", "doc", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _NAMES)
+
+
+def _next_round(prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rank the strings of open passages, given with their bytes, by longer prefixes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, place = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            data, offsets = text_bytes(batch.column(2))
+            for rank, whole, row, start, count in passages(data, offsets, prefix):
+                old = place[row] >> _COUNT_BITS << _COUNT_BITS
+                first = offsets[row] + start
+                text = [data[a:b].tobytes() for a, b in zip(first, first + count + LENGTH - 1)] if prefix < LENGTH else [None] * len(row)
+                columns = [rank.view(np.int64), whole.view(np.int64), doc[row], old + (start << _COUNT_BITS) + count]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(text, pa.binary())], [*_NAMES, "bytes"])
+
+    return run
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by rank, whole, doc and place: what came before, and what is open.
 
     A row whose ``whole`` came before is returned as repeated. The first row of
-    each ``whole`` is returned as open if another one shares its rank.
+    each ``whole`` is returned as open if another one shares its rank. Further
+    columns go along with open rows.
     """
-    held, shared = [np.zeros(0, np.int64)] * 4, False
+    held, shared = None, False
 
-    def result(doc: np.ndarray, place: np.ndarray, open_: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(place), pa.array(open_)], ["doc", "place", "open"])
+    def result(rows: pa.RecordBatch, chosen: np.ndarray, open_: bool) -> pa.RecordBatch:
+        taken = rows.take(pa.array(chosen))
+        more = taken.columns[4:] if open_ else [pa.nulls(len(chosen), c.type) for c in taken.columns[4:]]
+        return pa.RecordBatch.from_arrays([*taken.columns[2:4], pa.array(np.full(len(chosen), open_)), *more], ["doc", "place", "open", *rows.schema.names[4:]])
 
     for batch in batches:
         if not len(batch):
             continue
-        rank, whole, doc, place = (np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns))
+        rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
+        rank, whole, doc, place = (c.to_numpy() for c in rows.columns[:4])
         new = np.concatenate(([True], (np.diff(rank) != 0) | (np.diff(whole) != 0)))
         first = np.flatnonzero(new)
         source = first[np.cumsum(new) - 1]
-        again = (doc != doc[source]) | (place != place[source])
-        yield result(doc[again], place[again], np.zeros(again.sum(), bool))
+        yield result(rows, np.flatnonzero((doc != doc[source]) | (place != place[source])), False)
         beside = rank[first[1:]] == rank[first[:-1]]
         before = np.concatenate(([shared], beside))
-        open_ = first[:-1][before[:-1] | beside]
-        yield result(doc[open_], place[open_], np.ones(len(open_), bool))
-        held, shared = [x[first[-1:]] for x in (rank, whole, doc, place)], bool(before[-1])
+        yield result(rows, first[:-1][before[:-1] | beside], True)
+        held, shared = rows.slice(first[-1], 1), bool(before[-1])
     if shared:
-        yield result(held[2], held[3], np.ones(1, bool))
+        yield result(held, np.array([0]), True)
 
 
 def _sorted_by_rank(rows: DataFrame) -> DataFrame:
@@ -148,13 +172,12 @@ def _beside_texts(docs: DataFrame, places: DataFrame, use: Callable[..., pa.Reco
     return rows.repartition("doc", "tag").sortWithinPartitions("doc", "tag", "kind").mapInArrow(run, schema)
 
 
-def _strings(doc_id: int | None, doc: int, tag: int, data: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Rank each open string of a text at full length, by two hashes."""
+def _cut_out(doc_id: int | None, doc: int, tag: int, data: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """The bytes of a text's open passages."""
     start, count = _unpack(places)
-    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-    ranks = [pa.array(span_hashes(codes[data], at, at + LENGTH).view(np.int64)) for codes in (_CODES, _OTHER_CODES)]
-    columns = [*ranks, pa.array(np.full(len(at), doc)), pa.array(_pack(np.int64(tag), at, 1))]
-    return pa.RecordBatch.from_arrays(columns, ["rank", "whole", "doc", "place"])
+    parts = [data[a:b].tobytes() for a, b in zip(start, start + count + LENGTH - 1)]
+    columns = [pa.array(np.full(len(places), doc)), pa.array(places), pa.array(parts, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "place", "bytes"])
 
 
 def _without(doc_id: int | None, doc: int, tag: int, data: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -184,10 +207,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     doc = F.coalesce("doc_id", F.lit(-1 << 63))
     docs = docs.select("doc_id", doc.alias("doc"), F.xxhash64("text").bitwiseAND((1 << 15) - 1).alias("tag"), "text")
-    ranked = f"rank long, whole long, {_PLACES}"
+    ranked, judged = f"rank long, whole long, {_PLACES}", f"{_PLACES}, open boolean"
     landmarks = docs.select("doc", "tag", "text").mapInArrow(_landmarks, ranked)
-    first = stored(_sorted_by_rank(landmarks).mapInArrow(_repeated, f"{_PLACES}, open boolean"), "landmarks")
-    strings = _beside_texts(docs, first.where("open"), _strings, ranked)
-    second = _sorted_by_rank(strings).mapInArrow(_repeated, f"{_PLACES}, open boolean")
-    places = first.union(second).where("not open").select("doc", "place")
+    found = [stored(_sorted_by_rank(landmarks).mapInArrow(_repeated, judged), "round_1")]
+    passages_ = _beside_texts(docs, found[0].where("open"), _cut_out, f"{_PLACES}, bytes binary")
+    for number, prefix in enumerate(PREFIXES[1:], 2):
+        longer = passages_.mapInArrow(_next_round(prefix), f"{ranked}, bytes binary")
+        found.append(stored(_sorted_by_rank(longer).mapInArrow(_repeated, f"{judged}, bytes binary"), f"round_{number}"))
+        passages_ = found[-1].where("open").select("doc", "place", "bytes")
+    places = reduce(DataFrame.union, [f.where("not open").select("doc", "place") for f in found])
     return _beside_texts(docs, places, _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from repolens.sources.tables import table_path
 from repolens.workspace import materialize, new_run_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one text table of a folder."""
@@ -18,9 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared folder and return a scan of it.
 
     The table is computed once, and what follows survives the loss of any
-    executor because the files are in shared storage.
+    executor because the files are in shared storage. The shuffle files that
+    led to it are no longer needed then, so Spark removes them at once.
     """
-    return materialize(df, f"{new_run_dir(df.sparkSession, 'llm')}/{name}")
+    conf = df.sparkSession.conf
+    before = conf.get(_DROP_SHUFFLES, "false")
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return materialize(df, f"{new_run_dir(df.sparkSession, 'llm')}/{name}")
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
 
 
 def fold(doc_id: str | Column, parts: int = 5) -> Column:
