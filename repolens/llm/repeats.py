@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.batches import SLICE_BYTES, byte_codes, span_hashes, text_bytes
+from repolens.llm.batches import SLICE_BYTES, byte_codes, mix, span_hashes, text_bytes
 from repolens.llm.tables import stored
 
 LENGTH = 100
@@ -83,11 +83,28 @@ def passages(data: np.ndarray, offsets: np.ndarray, prefix: int) -> Iterator[tup
         yield ranks[landmark[start]], whole, row, start + a - offsets[row], last - start + 1
 
 
+def _spread(rank: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """Settle passages that repeat within a portion before they are shuffled.
+
+    All but the first get ``whole`` zero, which no other passage has, and a
+    rank of their own, so copies spread over all tasks.
+    """
+    whole = whole | np.uint64(1)
+    order = np.lexsort((place, doc, whole, rank))
+    r, w = rank[order], whole[order]
+    source = np.flatnonzero(np.concatenate(([True], (r[1:] != r[:-1]) | (w[1:] != w[:-1]))))
+    source = order[np.repeat(source, np.diff(np.append(source, len(order))))]
+    again = order[(doc[order] != doc[source]) | (place[order] != place[source])]
+    rank[again] = mix(mix(doc[again].view(np.uint64)) + place[again].view(np.uint64))
+    whole[again] = 0
+    return [rank.view(np.int64), whole.view(np.int64), doc, place]
+
+
 def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for rank, whole, row, start, count in passages(*text_bytes(batch.column(2)), PREFIXES[0]):
-            columns = [rank.view(np.int64), whole.view(np.int64), doc[row], _pack(tag[row], start, count)]
+            columns = _spread(rank, whole, doc[row], _pack(tag[row], start, count))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _NAMES)
 
 
@@ -102,7 +119,7 @@ def _next_round(prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 old = place[row] >> _COUNT_BITS << _COUNT_BITS
                 first = offsets[row] + start
                 text = [data[a:b].tobytes() for a, b in zip(first, first + count + LENGTH - 1)] if prefix < LENGTH else [None] * len(row)
-                columns = [rank.view(np.int64), whole.view(np.int64), doc[row], old + (start << _COUNT_BITS) + count]
+                columns = _spread(rank, whole, doc[row], old + (start << _COUNT_BITS) + count)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(text, pa.binary())], [*_NAMES, "bytes"])
 
     return run
@@ -111,7 +128,7 @@ def _next_round(prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by rank, whole, doc and place: what came before, and what is open.
 
-    A row whose ``whole`` came before is returned as repeated. The first row of
+    Settled rows and those whose ``whole`` came before are returned as repeated. The first row of
     each ``whole`` is returned as open if another one shares its rank. Further
     columns go along with open rows.
     """
@@ -123,8 +140,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([*taken.columns[2:4], pa.array(np.full(len(chosen), open_)), *more], ["doc", "place", "open", *rows.schema.names[4:]])
 
     for batch in batches:
-        if not len(batch):
+        settled = batch.column(1).to_numpy() == 0
+        yield result(batch, np.flatnonzero(settled), False)
+        if settled.all():
             continue
+        batch = batch.filter(pa.array(~settled))
         rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
         rank, whole, doc, place = (c.to_numpy() for c in rows.columns[:4])
         new = np.concatenate(([True], (np.diff(rank) != 0) | (np.diff(whole) != 0)))
