@@ -79,8 +79,8 @@ def _counted(docs: DataFrame) -> tuple[DataFrame, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 5000):
-                row, token = _tokens(batch.column(0).slice(at, 5000))
+            for at in range(0, len(batch), 2000):
+                row, token = _tokens(batch.column(0).slice(at, 2000))
                 rows = [x for n, keys in ((1, token), (2, _pairs(row, token))) for x in packed(n, *np.unique(keys, return_counts=True))]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=_arrow_schema())
 
@@ -220,8 +220,8 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         # A class holds counts from 2**q to 2 * 2**q; a missing n-gram was seen once or never.
         typical = np.concatenate(([0.7], 1.4 * 2.0 ** np.arange(1, 64)))
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
                 n, (row, token) = len(part), _tokens(part.column(3))
                 kinds, which = np.unique(token, return_inverse=True)
                 once = typical[bloom.classes(kinds)]
