@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -234,8 +235,8 @@ def encode(docs: DataFrame, ranks: Ranks, doc_id: str = "doc_id", text: str = "t
 
 def portions(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts or lists have about ``size`` elements."""
-    lengths = pa.compute.binary_length(batch.column(column)) if pa.types.is_string(
-        batch.schema.types[column]) else pa.compute.list_value_length(batch.column(column))
+    lengths = pc.binary_length(batch.column(column)) if pa.types.is_string(
+        batch.schema.types[column]) else pc.list_value_length(batch.column(column))
     group = np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
     for a, b in zip(cuts, cuts[1:]):

@@ -28,7 +28,7 @@ WORD_BUCKETS = 2048
 #: Shares of upper-case letters, digits, signs and line ends; repeated words; word length; text length.
 STRUCTURE = 7
 #: Labelled texts the model learns from at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 8_000
 
 _CODES = byte_codes(lower=True)
 _KINDS = np.zeros((4, 256), bool)
