@@ -9,8 +9,11 @@ in and out. Results always carry the original 64-bit ids.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,24 +93,26 @@ def load_factor_model(spark, path: str) -> FactorModel:
     return FactorModel(model, idmap("users"), idmap("items"), model.rank)
 
 
-# Fewest ratings worth a block of their own: below this a block's solve is cheaper
-# than the task that runs it.
-MIN_ROWS_PER_BLOCK = 1_000
+# Ratings per block of a small table and of a large one; in between, a hundred blocks.
+SMALL_BLOCK, LARGE_BLOCK = 10_000, 1_000_000
 
 
-def block_count(ratings: DataFrame, blocks: int | None = None, concurrent_fits: int = 1) -> int:
-    """ALS user and item blocks: the cores one fit may use, but no block under ``MIN_ROWS_PER_BLOCK``.
+def block_count(ratings: DataFrame, blocks: int | None = None) -> int:
+    """ALS user and item blocks, from the number of ratings alone.
 
-    A fit alone on the cluster spreads each solve step over every core; fits
-    run side by side (a grid search, a rank sweep) share the cores, so each
-    takes its share. Tiny rating tables get few blocks, so an iteration is a
-    handful of tasks.
+    ALS draws its first factors block by block, so the number of blocks is part
+    of the model: it must not depend on the cluster. It grows with the table,
+    which bounds the ratings that one task solves.
     """
     if blocks:
         return blocks
-    parallelism = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
-    cores = max(1, parallelism // max(1, concurrent_fits))
-    return max(1, min(cores, math.ceil(ratings.count() / MIN_ROWS_PER_BLOCK)))
+    n = ratings.count()
+    return max(1, min(math.ceil(n / SMALL_BLOCK), 100), math.ceil(n / LARGE_BLOCK))
+
+
+def in_blocks(encoded: DataFrame, blocks: int) -> DataFrame:
+    """Ratings in as many partitions as blocks, in an order that repeats."""
+    return encoded.repartition(blocks, "user").sortWithinPartitions("user", "item", "rating")
 
 
 def als_estimator(
@@ -155,7 +160,6 @@ def train(
     nonnegative: bool = False,
     seed: int = 42,
     blocks: int | None = None,
-    concurrent_fits: int = 1,
 ) -> FactorModel:
     """Fit ALS on a ratings table with 64-bit ids; see :class:`FactorModel`.
 
@@ -164,9 +168,9 @@ def train(
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     encoded, umap, imap = encode_ratings(ratings, user, item, rating)
-    est = als_estimator(rank, max_iter, reg, implicit, alpha, nonnegative, seed,
-                         block_count(ratings, blocks, concurrent_fits))
-    return FactorModel(est.fit(encoded), umap, imap, rank)
+    n_blocks = block_count(encoded, blocks)
+    est = als_estimator(rank, max_iter, reg, implicit, alpha, nonnegative, seed, n_blocks)
+    return FactorModel(est.fit(in_blocks(encoded, n_blocks)), umap, imap, rank)
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -182,19 +186,68 @@ def score_pairs(fm: FactorModel, pairs: DataFrame, user: str, item: str) -> Data
     return scored.drop("user", "item").withColumnRenamed("prediction", "score")
 
 
-def top_items(fm: FactorModel, users: DataFrame, user: str, k: int) -> DataFrame:
-    """``(user, item, rank, score)``: each given user's k best items, ties by item id.
+# Users and items whose factors are multiplied at once.
+FACTOR_BLOCK = 2048
+
+
+def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+    """``(user, item, score)``: each given user's k best items, ties by item id.
 
-    Uses MLlib's blocked top-k (no user x item table is ever materialized);
-    users the model does not know give no rows.
+    Items that ``rated``, a table of ``(user, item)``, pairs with the user are
+    left out. Factors are packed into blocks; each block of users meets each
+    block of items once, with the rated pairs of both, and gives at most k
+    items per user. So neither a user x item table nor a list longer than k
+    exists, however much a user has rated. Unknown users give no rows, and
+    ``items`` (one id column) restricts the candidates.
     """
-    encoded = fm.users.encode(users.select(user).distinct(), user, "user").select("user")
-    recs = fm.model.recommendForUserSubset(encoded, k)
-    exploded = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
-    )
-    decoded = fm.items.decode(fm.users.decode(exploded, "user", "_u"), "item", "_i")
-    return decoded.select(F.col("_u").alias(user), F.col("_i").alias("item"), "score")
+    ids = users.select(F.col(user).alias("id")).distinct()
+    left, n_left = _factor_blocks(fm.user_factors().join(ids, "id", "left_semi"), "u")
+    candidates = fm.item_factors()
+    if items is not None:
+        candidates = candidates.join(items.select(F.col(items.columns[0]).alias("id")), "id", "left_semi")
+    right, n_right = _factor_blocks(candidates, "i")
+    pairs = left.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))).join(right, "i")
+    if rated is not None:
+        seen = rated.select(F.col(user).alias("uid"), F.col("item").alias("iid")).distinct()
+        seen = seen.groupBy(_block("uid", n_left).alias("u"), _block("iid", n_right).alias("i"))
+        pairs = pairs.join(seen.agg(F.collect_list("uid").alias("seen_u"), F.collect_list("iid").alias("seen_i")), ["u", "i"], "left")
+    else:
+        none = F.array().cast("array<bigint>")
+        pairs = pairs.select("*", none.alias("seen_u"), none.alias("seen_i"))
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                uid, iid = np.asarray(row.u_ids), np.asarray(row.i_ids)
+                order = np.argsort(iid)
+                iid, items = iid[order], np.stack(row.i_vectors).astype(float)[order]
+                scores = (np.stack(row.u_vectors).astype(float) @ items.T).astype(np.float32)
+                if row.seen_u is not None and len(row.seen_u):
+                    place = {int(v): n for n, v in enumerate(uid)}
+                    where = np.array([place.get(int(v), -1) for v in row.seen_u])
+                    column = np.minimum(np.searchsorted(iid, row.seen_i), len(iid) - 1)
+                    hit = (where >= 0) & (iid[column] == np.asarray(row.seen_i))
+                    scores[where[hit], column[hit]] = -np.inf
+                # Items are in id order, so a stable sort settles ties by id.
+                first = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                kept = np.take_along_axis(scores, first, axis=1)
+                rows, columns = np.nonzero(kept > -np.inf)
+                yield pd.DataFrame({user: uid[rows], "item": iid[first[rows, columns]], "score": kept[rows, columns]})
+
+    columns = ["u_ids", "u_vectors", "i_ids", "i_vectors", "seen_u", "seen_i"]
+    found = pairs.select(*columns).mapInPandas(best, f"{user} bigint, item bigint, score float")
+    return rank_within_user(found, user, "item", k=k).drop("rank")
+
+
+def _block(column: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+
+def _factor_blocks(factors: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Factor vectors packed by block number, and the number of blocks."""
+    blocks = max(1, math.ceil(factors.count() / FACTOR_BLOCK))
+    packed = factors.groupBy(_block("id", blocks).alias(name)).agg(F.collect_list(F.struct("id", "features")).alias("f"))
+    return packed.select(name, F.col("f.id").alias(f"{name}_ids"), F.col("f.features").alias(f"{name}_vectors")), blocks
 
 
 def top_items_for_user(fm: FactorModel, user_id: int, k: int, items: DataFrame | None = None) -> DataFrame:

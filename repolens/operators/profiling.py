@@ -152,19 +152,19 @@ def first_rows(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
 
 
 def clean_repos(repos: DataFrame) -> DataFrame:
-    """Repository rows from a text dump with typed fork parent and creation time.
+    """Repository rows from a text dump with typed fork parent and times.
 
-    The dump spells a missing parent ``\\N`` (or leaves it empty); those become
-    NULL, the parent becomes a 64-bit id and ``created_at`` a timestamp.
-    Columns that already have those types pass through unchanged.
+    The dump spells a missing value ``\\N`` (or leaves it empty), a missing
+    parent also ``0`` and a missing time ``0000-00-00 00:00:00``; all become
+    NULL. Columns that already have their types pass through unchanged.
     """
     types = dict(repos.dtypes)
     cols = []
     for c in repos.columns:
         if c == "forked_from" and types[c] == "string":
-            cols.append(F.expr("try_cast(nullif(nullif(trim(forked_from), '\\\\N'), '') AS BIGINT)").alias(c))
-        elif c == "created_at" and types[c] == "string":
-            cols.append(F.to_timestamp_ntz(F.nullif(F.col(c), F.lit("\\N"))).alias(c))
+            cols.append(F.expr("nullif(try_cast(trim(forked_from) AS BIGINT), 0)").alias(c))
+        elif c in ("created_at", "updated_at") and types[c] == "string":
+            cols.append(F.expr(f"try_cast({c} AS TIMESTAMP_NTZ)").alias(c))
         else:
             cols.append(F.col(c))
     return repos.select(*cols)

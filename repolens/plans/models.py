@@ -136,48 +136,24 @@ def commit_recommendations(
     recs = _publishable(top.withColumnRenamed("user_id", "recs_for_userid"), lookup,
                         load_tables(spark, tables_dir).users)
     recs = PR.materialize(recs, f"{out}/recommendations")
-    publish_table(recs, table or f"recommendations_{abs(hash(out)) % 10**8}", f"{out}/recommendations_table")
+    publish_table(recs, table or "commit_recommendations", f"{out}/recommendations_table")
     cold_lookup_users(spark, tables_dir).write.mode("overwrite").json(f"{out}/cold_users")
     return recs
 
 
-def top_unseen(fm: M.FactorModel, users: DataFrame, rated: DataFrame, k: int, out: str) -> DataFrame:
-    """``(user_id, item, score, rank)``: each user's k best items among those it has not rated.
-
-    ``rated`` holds ``(user_id, item)``. Each user needs k plus its number of
-    rated items as candidates to be sure of k unseen ones. Users are grouped
-    by that history length rounded up to a power of two, and each group asks
-    only for what it needs, so one heavy user never raises the candidate
-    count of the others. The exclusion is an anti join on (user, item).
-    """
-    spark = users.sparkSession
-    history = S.keep_if_in(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id", users)
-    history = history.withColumn("bucket", F.ceil(F.log2(F.col("n").cast("double"))).cast("int"))
-    history = PR.materialize(history, f"{out}/history")
-    fresh = S.drop_if_in(users.select("user_id").distinct(), "user_id", history.select("user_id"))
-    # At most 64 buckets: the history lengths are below 2^63.
-    buckets = sorted(r["bucket"] for r in history.select("bucket").distinct().collect())
-    candidates = M.top_items(fm, fresh, "user_id", k)
-    for b in buckets:
-        users_b = history.filter(F.col("bucket") == b).select("user_id")
-        candidates = candidates.unionByName(M.top_items(fm, users_b, "user_id", k + 2 ** b))
-    unseen = candidates.join(rated.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    return M.rank_within_user(unseen, "user_id", "item", k=k)
-
-
 def commit_recommendations_unseen(
     spark: SparkSession, tables_dir: str, k: int = 50, out_dir: str | None = None
 ) -> DataFrame:
     """Like :func:`commit_recommendations`, leaving out repositories the user has rated.
 
-    See :func:`top_unseen` for how each user gets exactly enough candidates.
+    Rated repositories are left out while selecting, see :func:`operators.models.top_items`.
     """
     out = out_dir or new_run_dir(spark, "commit_recommendations_unseen")
     fm, ratings = commit_model(spark, tables_dir)
     lookup = _lookup(spark, tables_dir)
     served = _served_users(lookup, ratings)
     rated = ratings.select("user_id", F.col("repo_id").alias("item")).distinct()
-    top = top_unseen(fm, served, rated, k, out)
+    top = M.rank_within_user(M.top_items(fm, served, "user_id", k, rated), "user_id", "item", k=k)
     recs = _publishable(top.withColumnRenamed("user_id", "recs_for_userid"), lookup,
                         load_tables(spark, tables_dir).users)
     return PR.materialize(recs, f"{out}/recommendations")
@@ -312,10 +288,9 @@ def random_baseline_rmse(spark: SparkSession, tables_dir: str, seed: int = SEED,
 
 
 def _fit_star(
-    train: DataFrame, rank: int, max_iter: int = 15, reg: float = 0.1, seed: int = SEED, concurrent_fits: int = 1,
+    train: DataFrame, rank: int, max_iter: int = 15, reg: float = 0.1, seed: int = SEED,
 ) -> M.FactorModel:
-    return M.train(train, "user_id", "repo_id", "rating", rank, max_iter, reg, nonnegative=True, seed=seed,
-                   concurrent_fits=concurrent_fits)
+    return M.train(train, "user_id", "repo_id", "rating", rank, max_iter, reg, nonnegative=True, seed=seed)
 
 
 def explicit_model_evaluation(
@@ -341,6 +316,27 @@ def explicit_model_evaluation(
     )
 
 
+def cohort_star_recommendations(
+    spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """The k best repositories for every cohort user by the star model, without those the user rated.
+
+    The model is fitted on all star and ownership ratings. Candidates are the
+    rated repositories that the lookup knows.
+    """
+    out = out_dir or new_run_dir(spark, "cohort_star_recommendations")
+    t = load_tables(spark, tables_dir)
+    ratings = PR.star_ratings_split(spark, tables_dir, out_dir=f"{out}/split")
+    fm = _check_reload(_fit_star(ratings, 50), f"{out}/model", spark)
+    lookup = _lookup(spark, tables_dir)
+    members = S.cohort(t.users, t.watchers, t.projects, PINNED_USERS).select(F.col("id").alias("user_id"))
+    served = S.keep_if_in(members, "user_id", t.users.select("id"))
+    rated = ratings.select("user_id", F.col("repo_id").alias("item"))
+    top = M.top_items(fm, served, "user_id", k, rated, items=lookup.select("repo_id"))
+    top = M.rank_within_user(top, "user_id", "item", k=k).withColumnRenamed("user_id", "recs_for_userid")
+    return PR.materialize(_publishable(top, lookup, t.users), f"{out}/recommendations")
+
+
 def _rmse(df: DataFrame, label: str) -> float | None:
     return E.error_metrics(df, label).first()["rmse"]
 
@@ -357,7 +353,7 @@ def rank_sweep_evaluation(
     mean = E.mean_baseline(flagged, "rating").first()
 
     def one(rank: int) -> tuple:
-        fm = _fit_star(train, rank, max_iter, reg, seed, concurrent_fits=max(1, parallelism))
+        fm = _fit_star(train, rank, max_iter, reg, seed)
         tr = _rmse(M.score_pairs(fm, train, "user_id", "repo_id"), "rating")
         te = _rmse(M.score_pairs(fm, scorable, "user_id", "repo_id"), "rating")
         return (int(rank), tr, te, mean["rmse"], int(mean["n_scored"]))
@@ -388,10 +384,12 @@ def cv_grid_search(
     ensure_checkpoint_dir(spark)
     _, train, _ = _star_split(spark, tables_dir, out)
     encoded, umap, imap = M.encode_ratings(train, "user_id", "repo_id", "rating")
-    encoded = encoded.withColumn("fold", (seeded_hash(seed, "user", "item") % folds).cast("int")).cache()
+    encoded = encoded.withColumn("fold", (seeded_hash(seed, "user", "item") % folds).cast("int"))
     threads = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
-    blocks = M.block_count(encoded, concurrent_fits=threads)
-    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=blocks)
+    blocks = M.block_count(encoded)
+    encoded = M.in_blocks(encoded, blocks).cache()
+    # Thirty iterations at most: lineage stays short without checkpoints.
+    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=blocks, checkpoint_interval=-1)
     settings = sorted((r, it, reg) for r in ranks for it in max_iters for reg in reg_params)
     grid = [{als.rank: r, als.maxIter: it, als.regParam: reg} for r, it, reg in settings]
     cv = CrossValidator(
@@ -401,8 +399,8 @@ def cv_grid_search(
         seed=seed,
     )
     fitted = cv.fit(encoded)
-    fitted.bestModel.write().overwrite().save(f"{out}/best_model")
     best = min(range(len(settings)), key=lambda i: (fitted.avgMetrics[i], settings[i]))
+    M.FactorModel(fitted.bestModel, umap, imap, settings[best][0]).save(f"{out}/best_model")
     encoded.unpersist()
     rows = [
         (int(it), float(reg), int(r), float(m), i == best)
@@ -472,7 +470,7 @@ def implicit_ranking_evaluation(
                  seed=seed)
     users = S.keep_if_in(held.select("user_id").distinct(), "user_id", train.select("user_id"))
     rated = train.select("user_id", F.col("repo_id").alias("item"))
-    top = PR.materialize(top_unseen(fm, users, rated, max(ks), out), f"{out}/top")
+    top = PR.materialize(M.rank_within_user(M.top_items(fm, users, "user_id", max(ks), rated), "user_id", "item", k=max(ks)), f"{out}/top")
     parts = [
         E.ranking_metrics(top.filter(F.col("rank") <= k), held, "user_id", "item", k)
         .select(F.lit("als").alias("method"), "*")

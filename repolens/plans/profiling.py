@@ -101,14 +101,15 @@ def stars_per_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
 STARS_PER_REPO_SQL = "SELECT repo_id, count(DISTINCT user_id) AS stars FROM watchers GROUP BY repo_id"
 
 
-def approx_stars_per_repo(spark: SparkSession, tables_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct stargazers per repository, estimated with HyperLogLog++.
+def approx_stars_per_repo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stargazers per repository, estimated with HyperLogLog sketches.
 
-    One partial aggregate of fixed-size sketches per repository: no shuffle of
-    the (repo, user) pairs, whatever the popularity of a repository.
+    One partial aggregate of sketches per repository: no shuffle of the (repo,
+    user) pairs, whatever the popularity of a repository. A sketch lists its
+    values while they are few, so it stays small and exact for most repositories.
     """
     w = load_tables(spark, tables_dir).watchers
-    return w.groupBy("repo_id").agg(F.approx_count_distinct("user_id", relative_sd).alias("stars_estimate"))
+    return w.groupBy("repo_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id")).alias("stars_estimate"))
 
 
 def clean_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,12 +150,12 @@ SCRUB_DESCRIPTION_SQL = "SELECT id, replace(description, chr(9), ' ') AS descrip
 def commit_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the commits table with each commit id once and return it read back.
 
-    Rows sharing an id are identical, so keeping any one is exact; the
-    de-duplication shuffles on the id, which spreads evenly.
+    Rows sharing an id are identical, so distinct rows are exact and need hash
+    aggregates only, without a sort of the largest table.
     """
     out = out_dir or new_run_dir(spark, "commit_dedupe")
     commits = load_tables(spark, tables_dir).commits
-    commits.dropDuplicates(["id"]).write.mode("overwrite").parquet(f"{out}/commits")
+    commits.distinct().write.mode("overwrite").parquet(f"{out}/commits")
     return spark.read.parquet(f"{out}/commits")
 
 

@@ -18,6 +18,8 @@ from repolens.operators import ratings as R
 from repolens.operators import splits as Sp
 from repolens.operators import subsets as S
 from repolens.plans import subsets as PS
+from repolens.operators.profiling import first_rows
+from repolens.plans.profiling import STARS_PER_REPO_SQL, stars_per_repo
 from repolens.plans.settings import COMMIT_THRESHOLD, PINNED_USERS, SEED
 from repolens.sources import text as X
 from repolens.sources.tables import SCHEMAS, load_tables
@@ -387,3 +389,35 @@ def quoted_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 QUOTED_CSV_ROUNDTRIP_SQL = "SELECT * FROM users"
+
+
+def rating_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first own and star ratings by user and repository."""
+    return first_rows(own_star_ratings(spark, tables_dir), ["user_id", "repo_id"], n)
+
+
+RATING_PREVIEW_SQL = f"SELECT * FROM ({OWN_STAR_RATINGS_SQL}) ORDER BY user_id, repo_id LIMIT 10"
+
+
+def count_table_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export commit counts and stars per repository as headed TSV and read both back.
+
+    Rows are stacked as (export, repo_id, user_id, n); stars have no user.
+    """
+    out = _out(spark, out_dir, "count_table_exports")
+    counts = commit_rating_table(spark, tables_dir).select("repo_id", "user_id", "commits")
+    stars = stars_per_repo(spark, tables_dir).select("repo_id", "stars")
+    back = {}
+    for name, table in (("commits", counts), ("stars", stars)):
+        table = table.select([F.col(c).cast("bigint").alias(c) for c in table.columns])
+        X.write_tsv(table, f"{out}/{name}")
+        back[name] = X.read_tsv(spark, f"{out}/{name}", table.schema)
+    commits = back["commits"].select(F.lit("commits").alias("export"), "repo_id", "user_id", F.col("commits").alias("n"))
+    no_user = F.lit(None).cast("bigint").alias("user_id")
+    return commits.unionByName(back["stars"].select(F.lit("stars").alias("export"), "repo_id", no_user, F.col("stars").alias("n")))
+
+
+COUNT_TABLE_EXPORTS_SQL = f"""
+SELECT 'commits' AS export, repo_id, user_id, commits AS n FROM ({COMMIT_RATINGS_SQL})
+UNION ALL SELECT 'stars', repo_id, NULL, stars FROM ({STARS_PER_REPO_SQL})
+"""

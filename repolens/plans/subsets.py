@@ -411,3 +411,13 @@ SELECT u.user_id, i.repo_id
 FROM (SELECT DISTINCT repo_id FROM ({USER_REPO_LOOKUP_SQL}) l) i
 CROSS JOIN (SELECT unnest([3, 4, 5])::BIGINT AS user_id) u
 """
+
+
+def repos_of_logins(
+    spark: SparkSession, tables_dir: str, logins: Iterable[str] = ("tavrinek", "quillmason", "nimbrel")
+) -> DataFrame:
+    """Lookup rows of the repositories that a short list of logins owns."""
+    return S.find_rows(user_repo_lookup(spark, tables_dir), "login", logins)
+
+
+REPOS_OF_LOGINS_SQL = f"SELECT * FROM ({USER_REPO_LOOKUP_SQL}) WHERE login IN ('tavrinek', 'quillmason', 'nimbrel')"

@@ -90,7 +90,9 @@ def _unescape(c: Column) -> Column:
 
 def _tsv_value(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.TimestampNTZType):
-        return F.date_format(F.col(field.name), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # date_format would convert through the session's time zone.
+        text = F.col(field.name).cast("string")
+        return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
     return F.col(field.name)
 
 

@@ -220,3 +220,42 @@ def test_popularity_ranking_matches_brute_force(spark, k):
     assert (row["n_users"], row["n_hits"]) == (len(prec), sum(prec))
     assert math.isclose(row["precision_at_k"], sum(prec) / k / len(prec))
     assert math.isclose(row["recall_at_k"], sum(rec) / len(rec))
+
+
+class _Factors:
+    """Stands in for a fitted model: only its factor tables."""
+
+    def __init__(self, users, items):
+        self._users, self._items = users, items
+
+    def user_factors(self):
+        return self._users
+
+    def item_factors(self):
+        return self._items
+
+
+def test_top_items_equals_full_ranking_with_ties_and_a_heavy_user(spark, monkeypatch):
+    monkeypatch.setattr(M, "FACTOR_BLOCK", 16)
+    rng = np.random.default_rng(5)
+    u, v = rng.normal(size=(40, 4)).astype(np.float32), rng.normal(size=(90, 4)).astype(np.float32)
+    v[30:60] = v[0:30]  # equal vectors: every score appears twice
+    table = lambda m, first: spark.createDataFrame([(first + i, x.tolist()) for i, x in enumerate(m)], "id bigint, features array<float>")
+    rated = {(1000, i) for i in range(30)} | {(1000 + n, n) for n in range(40)}
+    seen = spark.createDataFrame(sorted(rated), "user_id bigint, item bigint")
+    users = spark.createDataFrame([(1000 + i,) for i in range(41)], "user_id bigint")
+    scores = (u.astype(float) @ v.astype(float).T).astype(np.float32)
+    for known, skip in ((None, set()), (seen, rated)):
+        got = M.top_items(_Factors(table(u, 1000), table(v, 0)), users, "user_id", 7, known)
+        lists = {}
+        for r in got.collect():
+            lists.setdefault(r.user_id, set()).add(r.item)
+        for i in range(40):
+            free = [j for j in range(90) if (1000 + i, j) not in skip]
+            assert lists[1000 + i] == set(sorted(free, key=lambda j: (-scores[i, j], j))[:7])
+        assert 1040 not in lists
+
+
+def test_block_count_depends_on_the_ratings_alone(spark):
+    assert M.block_count(spark.range(5)) == 1
+    assert M.block_count(spark.range(25_000)) == M.block_count(spark.range(25_000).repartition(7)) == 3

@@ -84,3 +84,37 @@ def test_malformed_rating_line_fails(spark, tmp_path):
         read_ratings_csv(spark, str(path)).collect()
     path.write_text("user_id,repo_id,log10_commits\n1,2,0.5\nuser_id,repo_id,log10_commits\n3,4,0.25\n")
     assert sorted(tuple(r) for r in read_ratings_csv(spark, str(path)).collect()) == [(1, 2, 0.5), (3, 4, 0.25)]
+
+
+def test_times_survive_a_text_export_in_any_zone(spark, tmp_path):
+    from repolens.sources import text as X
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist in that zone on this day.
+        df = spark.sql("SELECT timestamp_ntz'2016-03-13 02:30:00' AS t UNION ALL SELECT timestamp_ntz'2016-03-13 02:30:00.000120' UNION ALL SELECT NULL")
+        X.write_tsv(df, str(tmp_path / "times"))
+        back = X.read_tsv(spark, str(tmp_path / "times"), df.schema)
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exports_and_previews_match_sql(spark, sf001):
+    from repolens.plans import ratings as R
+    from repolens.plans import subsets as S
+    from tests.conftest import assert_same_rows, duck
+
+    assert_same_rows(R.count_table_exports(spark, sf001), duck(sf001), R.COUNT_TABLE_EXPORTS_SQL)
+    assert_same_rows(R.rating_preview(spark, sf001), duck(sf001), R.RATING_PREVIEW_SQL)
+    assert_same_rows(S.repos_of_logins(spark, sf001), duck(sf001), S.REPOS_OF_LOGINS_SQL)
+
+
+def test_star_estimates_are_within_their_bound(spark, sf001):
+    from repolens.plans import profiling as P
+
+    exact = {r.repo_id: r.stars for r in P.stars_per_repo(spark, sf001).collect()}
+    estimates = {r.repo_id: r.stars_estimate for r in P.approx_stars_per_repo(spark, sf001).collect()}
+    assert estimates.keys() == exact.keys()
+    assert all(abs(estimates[k] - n) <= 0.15 * n for k, n in exact.items())
