@@ -29,7 +29,7 @@ from repolens.llm.batches import mix, span_hashes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters that are encoded together; bounds a task's memory unless one text is longer.
-PORTION = 4_000_000
+PORTION = 1_000_000
 
 #: Longer words are merged one at a time through a heap.
 LONG_WORD = 256
@@ -253,7 +253,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
         starts = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
         data, widths = np.frombuffer(b"".join(pieces), np.uint8), np.diff(starts)
         for batch in batches:
-            for rows in portions(batch, 1, PORTION // 2):
+            for rows in portions(batch, 1, PORTION // 4):
                 ids, lists = rows.column(1).flatten().to_numpy(), rows.column(1).offsets.to_numpy()
                 ends = np.concatenate(([0], np.cumsum(widths[ids])))[lists - lists[0]]
                 texts = pa.LargeBinaryArray.from_buffers(

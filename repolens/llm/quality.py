@@ -153,8 +153,10 @@ def score(docs: DataFrame, model: FactorisationMachine, keep: list[str] | None =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [shared.value.score(batch.column(1).slice(at, 1000)) for at in range(0, len(batch), 1000)]
+            texts = batch.column(1) if keep else batch.column(0).field(docs.columns.index(text))
+            parts = [shared.value.score(texts.slice(at, 500)) for at in range(0, len(batch), 500)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *parts]))], ["row", "score"])
 
-    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text).cast("string").alias("text"))
+    # With all columns kept, the text is in the row already and need not travel twice.
+    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), *([F.col(text).alias("text")] if keep else []))
     return rows.mapInArrow(run, rows.select("row").schema.add("score", "double"))
