@@ -149,11 +149,11 @@ def score(docs: DataFrame, model: FactorisationMachine, keep: list[str] | None =
     NULL and empty texts are scored too, by the intercept and the structure
     numbers of an empty text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1) if keep else batch.column(0).field(docs.columns.index(text))
+            texts = batch.column(1) if keep else batch.column(0).field(place)
             parts = [shared.value.score(texts.slice(at, 500)) for at in range(0, len(batch), 500)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *parts]))], ["row", "score"])
 
