@@ -54,11 +54,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def run_to_end(stream: DataFrame, sink_path: str, checkpoint: str, keep=None) -> None:
+def run_to_end(stream: DataFrame, sink_path: str, checkpoint: str, keys: list[str], keep=None) -> None:
     """Process everything available now, publishing updates to the keyed table."""
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink_path, keep))
+        .foreachBatch(batch_writer(sink_path, keys, keep))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -139,9 +139,9 @@ def streaming_commit_counts(
 ) -> DataFrame:
     """Run the commit count stream over the folder's commits and return the current table."""
     table, ck = _dirs(spark, "streaming_commit_counts", work_dir)
-    run_to_end(commit_counts_stream(table_stream(spark, tables_dir, "commits", files_per_batch)), table, ck)
-    return read_current(spark, table, ["project_id", "committer_id"],
-                        "project_id bigint, committer_id bigint, commits bigint")
+    run_to_end(commit_counts_stream(table_stream(spark, tables_dir, "commits", files_per_batch)), table, ck,
+               ["project_id", "committer_id"])
+    return read_current(spark, table, "project_id bigint, committer_id bigint, commits bigint")
 
 
 def streaming_star_counts(
@@ -149,8 +149,8 @@ def streaming_star_counts(
 ) -> DataFrame:
     """Run the star count stream over the folder's watchers and return the current table."""
     table, ck = _dirs(spark, "streaming_star_counts", work_dir)
-    run_to_end(star_counts_stream(table_stream(spark, tables_dir, "watchers", files_per_batch)), table, ck)
-    return read_current(spark, table, ["repo_id"], "repo_id bigint, stars bigint")
+    run_to_end(star_counts_stream(table_stream(spark, tables_dir, "watchers", files_per_batch)), table, ck, ["repo_id"])
+    return read_current(spark, table, "repo_id bigint, stars bigint")
 
 
 def streaming_active_projects(
@@ -160,9 +160,8 @@ def streaming_active_projects(
     """Run the active-project stream and return the current table."""
     table, ck = _dirs(spark, "streaming_active_projects", work_dir)
     stream = active_projects_stream(table_stream(spark, tables_dir, "commits", files_per_batch), as_of, months)
-    run_to_end(stream, table, ck)
-    return read_current(spark, table, ["project_id"],
-                        "project_id bigint, last_commit_at timestamp_ntz, n_commits bigint")
+    run_to_end(stream, table, ck, ["project_id"])
+    return read_current(spark, table, "project_id bigint, last_commit_at timestamp_ntz, n_commits bigint")
 
 
 def streaming_commit_ratings(
@@ -177,9 +176,9 @@ def streaming_commit_ratings(
     table, ck = _dirs(spark, "streaming_commit_ratings", work_dir)
     projects = load_tables(spark, projects_dir or tables_dir).projects
     stream = commit_ratings_stream(table_stream(spark, tables_dir, "commits", files_per_batch), projects)
-    run_to_end(stream, table, ck, keep=lambda b: b.filter(F.col("commits") > threshold))
-    current = read_current(spark, table, ["user_id", "repo_id", "source_project_id"],
-                           "user_id bigint, repo_id bigint, source_project_id bigint, commits bigint")
+    keys = ["user_id", "repo_id", "source_project_id"]
+    run_to_end(stream, table, ck, keys, keep=lambda b: b.filter(F.col("commits") > threshold))
+    current = read_current(spark, table, "user_id bigint, repo_id bigint, source_project_id bigint, commits bigint")
     return current.select(
         "user_id", "repo_id", "source_project_id", "commits",
         F.log10(F.col("commits").cast("double")).alias("log10_commits"),

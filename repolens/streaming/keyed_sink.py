@@ -1,41 +1,105 @@
-"""A keyed result table that streaming queries update in place, batch by batch.
-
-Each micro-batch of an update-mode query carries the new values of the keys
-it changed. ``foreachBatch`` writes them to the table folder under
-``batch_id=<n>``, replacing that folder if the batch is replayed after a
-failure, so a retried or restarted batch never adds rows twice. The current
-table holds, for each key, the row of the highest batch that wrote it; reading
-it is one hash aggregate over the versions.
+"""A table with one row per key that streaming queries update in place.
+
+Rows are split into parts by a hash of their key. A batch rewrites only the
+parts whose keys it changed, into new folders, and then publishes a version
+file that says in which folder each part now lies. Readers follow the newest
+version, so they see a batch wholly or not at all, and a batch that is replayed
+after a restart finds its version published and changes nothing.
+
+    <table>/rows/<run>/part=<n>/   Parquet files of one part
+    <table>/versions/<batch>.json  the run that wrote each part as of that batch
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PART = "part"
+
+
+def _folder(table: str, run: str, part: int | str) -> str:
+    return f"{table}/rows/{run}/{_PART}={part}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def _newest_version(spark: SparkSession, table: str) -> tuple[int, dict]:
+    """Batch number and content of the newest version; -1 and no parts before the first."""
+    fs, folder = _file_system(spark, f"{table}/versions")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    batches = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+    if not batches:
+        return -1, {"parts": 0, "runs": {}}
+    newest = max(batches)
+    text = spark.read.text(f"{table}/versions/{newest}.json", wholetext=True).first()[0]
+    return newest, json.loads(text)
+
+
+def _publish(spark: SparkSession, table: str, batch_id: int, version: dict) -> None:
+    """Write a version under another name first, so that it appears complete."""
+    fs, draft = _file_system(spark, f"{table}/versions/{uuid.uuid4().hex}.draft")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(version).encode()))
+    out.close()
+    _, final = _file_system(spark, f"{table}/versions/{batch_id}.json")
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"could not publish {final.toString()}")
+
+
+def batch_writer(table: str, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function that puts each batch's rows in the place of those with equal keys.
 
-def batch_writer(path: str, keep: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch's updated rows under its batch id."""
+    The table gets as many parts as the session has shuffle partitions when the
+    first batch arrives, as the stream's own state does. Folders that this
+    writer made are removed once a later batch has replaced them.
+    """
+    made: set[str] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = keep(batch) if keep is not None else batch
-        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        newest, version = _newest_version(spark, table)
+        if batch_id <= newest:
+            return
+        parts = version["parts"] or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        run = uuid.uuid4().hex
+        changes_path = f"{table}/changes/{run}"
+        changes = keep(batch) if keep is not None else batch
+        columns = changes.columns
+        changes = changes.withColumn(_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+        changes.write.parquet(changes_path)
+        changes = spark.read.schema(changes.schema).parquet(changes_path).withColumn("_new", F.lit(1))
+        touched = [r[0] for r in changes.select(_PART).distinct().collect()]
+        old = [_folder(table, version["runs"][str(p)], p) for p in touched if str(p) in version["runs"]]
+        rows = changes
+        if old:
+            held = spark.read.schema(changes.select(columns).schema).parquet(*old)
+            part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+            rows = rows.unionByName(held.withColumn(_PART, part).withColumn("_new", F.lit(0)))
+        if touched:
+            values = [c for c in columns if c not in keys]
+            latest = rows.repartition(_PART).groupBy(_PART, *keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+            latest.select(_PART, *keys, "_row.*").write.partitionBy(_PART).parquet(f"{table}/rows/{run}")
+        _publish(spark, table, batch_id, {"parts": parts, "runs": version["runs"] | {str(p): run for p in touched}})
+        made.update(_folder(table, run, p) for p in touched)
+        for folder in [changes_path, *made.intersection(old)]:
+            fs, stale = _file_system(spark, folder)
+            fs.delete(stale, True)
+            made.discard(folder)
 
     return write
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest row per key of a table written by :func:`batch_writer`."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table written by :func:`batch_writer`, one per key."""
+    _, version = _newest_version(spark, table)
+    if not version["runs"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[_folder(table, run, part) for part, run in version["runs"].items()])

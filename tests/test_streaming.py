@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from repolens.plans import ratings as PR
 from repolens.plans import subsets as PS
 from repolens.sources.tables import read_table
 from repolens.streaming import jobs as J
+from repolens.streaming.keyed_sink import batch_writer, read_current
 from tests.conftest import assert_same_rows, duck
 
 
@@ -20,29 +20,34 @@ def test_stream_results_equal_batch(spark, request, which, tmp_path):
     assert_same_rows(J.streaming_commit_ratings(spark, d, str(tmp_path / "cr")), con, J.STREAMING_COMMIT_RATINGS_SQL)
 
 
-def test_restart_and_batching(spark, sf001, tmp_path):
-    # Split the commits into shuffled files, with repeats spread across files.
-    commits = read_table(spark, sf001, "commits")
-    src = tmp_path / "src"
-    pieces = commits.withColumn("_p", (F.abs(F.hash("sha", "created_at")) % 4)).cache()
-    for i in range(4):
-        pieces.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(str(src / "commits" / f"part{i}"))
-    staged = tmp_path / "staged" / "commits"
-    staged.mkdir(parents=True)
-    work = str(tmp_path / "work")
-    folder = str(tmp_path / "staged")
-    import shutil
-
-    for i in range(2):
-        for f in (src / "commits" / f"part{i}").glob("*.parquet"):
-            shutil.copy(f, staged / f"{i}-{f.name}")
-    J.streaming_commit_counts(spark, folder, work, files_per_batch=1)
-    for i in range(2, 4):
-        for f in (src / "commits" / f"part{i}").glob("*.parquet"):
-            shutil.copy(f, staged / f"{i}-{f.name}")
-    result = J.streaming_commit_counts(spark, folder, work, files_per_batch=1)
-    assert_same_rows(result, duck(sf001), PR.COMMIT_COUNTS_SQL)
-    pieces.unpersist()
+@pytest.mark.parametrize("job, table, sql, options", [
+    (J.streaming_commit_counts, "commits", J.STREAMING_COMMIT_COUNTS_SQL, {}),
+    (J.streaming_star_counts, "watchers", J.STREAMING_STAR_COUNTS_SQL, {}),
+    (J.streaming_active_projects, "commits", J.STREAMING_ACTIVE_PROJECTS_SQL, {}),
+    (J.streaming_commit_ratings, "commits", J.STREAMING_COMMIT_RATINGS_SQL, {"projects_dir": True}),
+])
+def test_restart_with_repeats_in_later_batches(spark, sf001, tmp_path, job, table, sql, options):
+    rows, folder, work = read_table(spark, sf001, table), tmp_path / "in", str(tmp_path / "work")
+    options = {name: sf001 for name in options}
+    half = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 0
+    rows.filter(half).repartition(2).write.parquet(str(folder / table))
+    job(spark, str(folder), work, files_per_batch=1, **options)
+    # After the restart every row arrives, those of the first run for the second time.
+    rows.repartition(2).write.mode("append").parquet(str(folder / table))
+    assert_same_rows(job(spark, str(folder), work, files_per_batch=1, **options), duck(sf001), sql)
+
+
+def test_keyed_table_keeps_one_row_per_key_and_ignores_replays(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k bigint, v string"
+    batches = [[(1, "a"), (2, "a"), (None, "a")], [(2, "b"), (3, "b")], [], [(None, "d"), (1, "d")]]
+    for run in (batches[:2], batches):
+        write = batch_writer(table, ["k"])
+        for number, rows in enumerate(run):
+            write(spark.createDataFrame(rows, schema), number)
+    write(spark.createDataFrame([(1, "late")], schema), 1)
+    assert {tuple(r) for r in read_current(spark, table, schema).collect()} == {(1, "d"), (2, "b"), (3, "b"), (None, "d")}
+    assert read_current(spark, table, schema).count() == 4
+    assert read_current(spark, str(tmp_path / "none"), schema).count() == 0
 
 
 def test_active_stream_matches_recent_subset(spark, sf001, tmp_path):
