@@ -100,14 +100,6 @@ def commit_ratings(commits: DataFrame, projects: DataFrame, threshold: int = 5)
     return commit_rating_rows(commits, projects, threshold).drop("source_project_id")
 
 
-def log_ratings(final_counts: DataFrame, base: float = 10.0) -> DataFrame:
-    """``(user_id, repo_id, log10_commits)`` from final counts, in any log base."""
-    value = F.log10(F.col("commits").cast("double")) if base == 10.0 else F.log(base, F.col("commits").cast("double"))
-    return final_counts.select(
-        F.col("committer_id").alias("user_id"), F.col("project_id").alias("repo_id"), value.alias("log10_commits")
-    )
-
-
 def fork_signals(projects: DataFrame, weight: int = 4) -> DataFrame:
     """One signal per fork from its owner to the parent repository."""
     return projects.filter(F.col("forked_from").isNotNull() & F.col("owner_id").isNotNull()).select(

@@ -26,11 +26,11 @@ from repolens.operators import subsets as S
 from repolens.plans import ratings as PR
 from repolens.plans.settings import PINNED_USERS, SEED
 from repolens.sources import text as X
-from repolens.sources.tables import load_tables
-from repolens.workspace import ensure_checkpoint_dir, new_run_dir
+from repolens.sources.tables import load_tables, table_path
+from repolens.workspace import ensure_checkpoint_dir, new_run_dir, path_version
 
 _LOCK = threading.Lock()
-_MODELS: dict[tuple, tuple[M.FactorModel, DataFrame]] = {}
+_MODELS: dict[tuple, tuple[tuple, M.FactorModel, DataFrame]] = {}
 
 REC_COLUMNS = (
     "user_id", "login", "repo_id", "forked_from", "repo_name", "url",
@@ -47,19 +47,20 @@ def commit_model(
 ) -> tuple[M.FactorModel, DataFrame]:
     """The fitted implicit commit model and the rating rows it was fitted on.
 
-    Ratings are materialized once under the shared folder; the pair is cached
-    for the session so later jobs reuse the same fit.
+    Ratings are materialized once under the shared folder; the pair is kept
+    for the session so later jobs reuse the same fit, until the tables change.
     """
     key = (spark.sparkContext.applicationId, tables_dir, rank, max_iter, reg, alpha, seed)
+    version = tuple(path_version(spark, table_path(tables_dir, name)) for name in ("commits", "projects"))
     with _LOCK:
-        if key in _MODELS:
-            return _MODELS[key]
+        if key in _MODELS and _MODELS[key][0] == version:
+            return _MODELS[key][1:]
     out = new_run_dir(spark, "commit_model")
     ratings = PR.materialize(PR.commit_rating_table(spark, tables_dir), f"{out}/ratings")
     fm = M.train(ratings, "user_id", "repo_id", "log10_commits", rank, max_iter, reg, implicit=True, alpha=alpha,
                  seed=seed)
     with _LOCK:
-        _MODELS[key] = (fm, ratings)
+        _MODELS[key] = (version, fm, ratings)
     return fm, ratings
 
 
@@ -83,11 +84,11 @@ def _publishable(ranked: DataFrame, lookup: DataFrame, users: DataFrame) -> Data
     )
 
 
-def _fingerprint(factors: DataFrame) -> tuple:
-    """Row count and an order-free checksum of (id, features): one pass, no shuffle."""
-    row = factors.agg(
+def _fingerprint(rows: DataFrame) -> tuple:
+    """Row count and an order-free checksum of all columns: one pass, no shuffle."""
+    row = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("id", "features").cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"),
     ).first()
     return row["n"], row["h"]
 
@@ -231,7 +232,8 @@ def user_rec_files(
     """Write each chosen user's recommendations as JSON Lines and TSV named ``<id>_<login>``.
 
     The chosen list is a short parameter; each user's files are one filtered
-    write of the published table. Returns the rows read back from the JSON.
+    write of the published table. Returns the rows read back from the JSON,
+    after checking that the TSV holds the same.
     """
     out = out_dir or new_run_dir(spark, "user_rec_files")
     recs = commit_recommendations(spark, tables_dir, out_dir=f"{out}/published")
@@ -244,10 +246,13 @@ def user_rec_files(
         rows = chosen.filter(F.col("recs_for_userid") == row["recs_for_userid"])
         rows.coalesce(1).write.mode("overwrite").json(f"{out}/files/{name}.jsonl")
         X.write_tsv(rows.coalesce(1), f"{out}/files/{name}.tsv")
-        paths.append(f"{out}/files/{name}.jsonl")
+        paths.append(f"{out}/files/{name}")
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(paths)
+    back = spark.read.schema(schema).json([f"{p}.jsonl" for p in paths])
+    if _fingerprint(X.read_tsv(spark, [f"{p}.tsv" for p in paths], schema)) != _fingerprint(back):
+        raise RuntimeError(f"the TSV and JSON files under {out}/files differ")
+    return back
 
 
 # --- the explicit star model and its evaluation ----------------------------------------------

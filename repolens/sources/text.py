@@ -117,7 +117,7 @@ def write_tsv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     )
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read an escaped TSV export back with a declared schema."""
     lines = spark.read.text(path)
     header = "\t".join(schema.fieldNames())

@@ -80,3 +80,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def path_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Modification time, size in bytes and number of files of a file or folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return fs.getFileStatus(p).getModificationTime(), summary.getLength(), summary.getFileCount()

@@ -156,6 +156,59 @@ def test_small_grid_search_picks_one_best(spark, sf001):
     assert best["is_best"]
 
 
+def _mean_baseline(tables_dir):
+    _, rmse, n = duck(tables_dir).execute(P.MEAN_BASELINE_RMSE_SQL).fetchone()
+    return rmse, n
+
+
+def test_rank_sweep_at_small_ranks(spark, sf001):
+    rows = {r["rank"]: r for r in P.rank_sweep_evaluation(spark, sf001, ranks=(1, 4), max_iter=5).collect()}
+    mean_rmse, n = _mean_baseline(sf001)
+    assert set(rows) == {1, 4}
+    for r in rows.values():
+        assert r["n_test_scored"] == n and math.isclose(r["mean_rmse"], mean_rmse, rel_tol=1e-9)
+        assert r["test_rmse"] > 0
+    # More factors fit the training rows better.
+    assert 0 < rows[4]["train_rmse"] < rows[1]["train_rmse"]
+
+
+def test_explicit_evaluation_at_a_small_rank(spark, sf001):
+    rows = P.explicit_model_evaluation(spark, sf001, rank=3, max_iter=5).collect()
+    value = {r["metric"]: r["value"] for r in rows}
+    mean_rmse, n = _mean_baseline(sf001)
+    assert {r["n_scored"] for r in rows} == {n}
+    assert math.isclose(value["mse"], value["rmse"] ** 2) and math.isclose(value["mean_rmse"], mean_rmse, rel_tol=1e-9)
+    assert 0 < value["mae"] <= value["rmse"] and value["r2"] < 1
+
+
+def test_error_metrics_by_hand(spark):
+    from repolens.operators.evaluation import error_metrics
+
+    rows = spark.createDataFrame([(2, 3.0), (4, 4.0), (6, 4.0), (4, 3.0)], "rating int, score float")
+    got = error_metrics(rows, "rating").first()
+    assert (got["n"], got["mse"], got["mae"]) == (4, 1.5, 1.0)
+    assert math.isclose(got["rmse"], math.sqrt(1.5)) and math.isclose(got["r2"], 1 - 6 / 8)
+
+
+def test_changed_tables_are_fitted_again(spark, tmp_path):
+    # Made-up commits of three users on two projects.
+    from repolens.sources.tables import SCHEMAS
+
+    def write(users):
+        for name, values in (
+            ("projects", [{"id": i, "url": "u", "owner_id": 1, "deleted": 0} for i in (1, 2)]),
+            ("commits", [{"id": u * 100 + i, "committer_id": u, "project_id": 1 + i % 2} for u in users for i in range(20)]),
+        ):
+            rows = [[v.get(f) for f in SCHEMAS[name].fieldNames()] for v in values]
+            spark.createDataFrame(rows, SCHEMAS[name]).write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+
+    known = lambda: {r["id"] for r in P.commit_model(spark, str(tmp_path), rank=2, max_iter=2)[0].user_factors().collect()}
+    write([1, 2])
+    assert known() == {1, 2}
+    write([1, 2, 3])
+    assert known() == {1, 2, 3}
+
+
 def test_holdout_parts(spark, sf001):
     rows = {r["part"]: r for r in P.implicit_holdout_evaluation(spark, sf001, rank=5, max_iter=5).collect()}
     total = PR.commit_rating_table(spark, sf001).count()
