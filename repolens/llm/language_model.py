@@ -1,14 +1,17 @@
-"""Scores of texts under a bigram model held in a log-frequency Bloom filter.
+"""Scores of texts under a bigram model held in log-frequency Bloom filters.
 
 Training counts every word and word pair of the chosen texts. Counts are kept
-as frequency classes (1, 2-3, 4-7, ...): an n-gram of class q is put into a
-Bloom filter once for each level up to q, so its class is found again by
-probing levels until one is missing. The filter is a few bits per n-gram and
-goes to every worker, which turns the classes into smoothed probabilities.
-
-Beside the model's score, each text gets its exact unigram score. The counts
-of the most frequent words go to the workers as a table of fixed size; the
-other words of each text meet their counts in a join.
+as frequency classes: an n-gram is put into a Bloom filter once for each level
+up to its class, so its class is found again by probing levels until one is
+missing.
+
+N-grams are dealt into segments by their hash, and every segment has a filter
+of its own, as large as its n-grams need. The model therefore grows with the
+corpus, and no worker ever holds all of it. Texts are cut into portions. A
+portion asks each segment once for its distinct n-grams there, together with
+how often they occur in training texts; the classes that come back meet the
+portion's texts in a join. The exact counts of single words come back the same
+way and give each text its exact unigram score.
 """
 
 from __future__ import annotations
@@ -24,17 +27,15 @@ from pyspark.sql import functions as F
 from repolens.llm.batches import byte_codes, mix, text_bytes, words
 from repolens.llm.tables import stored
 
-#: Words whose exact counts every worker knows.
-FREQUENT_WORDS = 200_000
 #: Filter bits per stored level and probes per level; about 1 in 500 absent levels is taken for present.
 BITS_PER_LEVEL, PROBES = 14, 7
-#: The largest filter sent to workers. Rarer frequency classes are left to smoothing if it would be exceeded.
-MOST_BITS = 1 << 30
 #: Weight of the unigram probability, in observations of the preceding word.
 SMOOTHING = 50.0
-#: Text whose n-grams are counted in one group.
-SEGMENT_BYTES = 4 << 20
+#: Text that asks for its n-grams at once, and text whose n-grams are counted in one segment.
+PORTION_BYTES = SEGMENT_BYTES = 4 << 20
 MOST_SEGMENTS = 1 << 20
+#: About how often an n-gram with so many levels was seen. One without a level was seen once or never.
+TYPICAL = np.concatenate(([0.7], 1.4 * 2.0 ** np.arange(1, 64)))
 
 _CODES = byte_codes(lower=True)
 _END = np.uint64(1)
@@ -49,152 +50,138 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return row[order], token[order]
 
 
-def _pairs(row: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """A hash of every token with the one before it; a text's first follows an end token."""
+def _before(row: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """The token before each one; a text's first follows an end token."""
     before = np.concatenate(([_END], token[:-1]))
     before[np.flatnonzero(np.diff(row)) + 1] = _END
-    return mix(before * np.uint64(3) + mix(token))
-
-
-def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
-    return (keys >> np.uint64(32)) % np.uint64(segments)
-
-
-def _counted(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Exact n-gram counts ``(segment, n, keys, counts)``, packed as sorted arrays, and the number of segments.
-
-    Single word pairs are dropped after counting, since class 0 is not stored.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    segments = min(max(int(size) // SEGMENT_BYTES, 1), MOST_SEGMENTS)
-    schema = "segment long, n int, keys binary, counts binary"
-
-    def packed(n: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
-        segment = _segment(keys, segments)
-        order = np.argsort(segment, kind="stable")
-        ends = np.searchsorted(segment[order], np.arange(segments + 1))
-        for s in np.flatnonzero(np.diff(ends)):
-            part = order[ends[s] : ends[s + 1]]
-            yield int(s), n, keys[part].tobytes(), counts[part].astype(np.int64 if n == 1 else np.int32).tobytes()
+    return before
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                row, token = _tokens(batch.column(0).slice(at, 2000))
-                rows = [x for n, keys in ((1, token), (2, _pairs(row, token))) for x in packed(n, *np.unique(keys, return_counts=True))]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=_arrow_schema())
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def total(group: tuple[int, int], parts: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-            kind = np.int64 if group[1] == 1 else np.int32
-            keys, which = np.unique(np.frombuffer(b"".join(k for k, _ in parts), np.uint64), return_inverse=True)
-            counts = np.bincount(which, np.frombuffer(b"".join(c for _, c in parts), kind)).astype(np.int64)
-            kept = counts >= group[1]
-            columns = [[group[0]], [group[1]], [keys[kept].tobytes()], [counts[kept].tobytes()]]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_arrow_schema())
-
-        group, parts = None, []
-        for batch in batches:
-            for segment, n, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if (segment, n) != group:
-                    if parts:
-                        yield total(group, parts)
-                    group, parts = (segment, n), []
-                parts.append((keys, counts))
-        if parts:
-            yield total(group, parts)
 
-    grams = docs.select("text").mapInArrow(count, schema)
-    return stored(grams.repartition("segment").sortWithinPartitions("segment", "n").mapInArrow(add, schema), "ngrams"), segments
+def _pairs(row: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """A hash of every token with the one before it."""
+    return mix(_before(row, token) * np.uint64(3) + mix(token))
 
 
-def _arrow_schema() -> pa.Schema:
-    return pa.schema([("segment", pa.int64()), ("n", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings sorted keys together by segment, and the segment of each key in that order."""
+    segment = ((keys >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
+    order = np.argsort(segment, kind="stable")
+    return order, segment[order]
 
 
-def _frequency_class(counts: np.ndarray) -> np.ndarray:
-    return np.floor(np.log2(counts)).astype(np.int64)
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """How many levels of the filter hold an n-gram seen so often: 1 for 2-3 times, 2 for 4-7, and so on."""
+    return np.log2(np.maximum(counts, 1)).astype(np.int64)
 
 
 @dataclass
 class BloomCounts:
-    """Frequency classes of n-grams in a Bloom filter, with a run of bits per segment."""
+    """Frequency classes of n-grams in a Bloom filter."""
 
     bits: np.ndarray
-    segments: int
-    width: int
-    lowest: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, levels: np.ndarray) -> BloomCounts:
+        """A filter just large enough for the given n-grams, each put in once per level."""
+        made = cls(np.zeros(max(int(levels.sum()), 8) * BITS_PER_LEVEL // 8 + 1, np.uint8))
+        for level in range(int(levels.max(initial=0))):
+            for place in made._places(keys[levels > level], level):
+                np.bitwise_or.at(made.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+        return made
 
     def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
         """The bit to set or probe for each key, ``PROBES`` times."""
         first = mix(keys + np.uint64(level))
         step = mix(first) | np.uint64(1)
-        base = _segment(keys, self.segments) * np.uint64(self.width)
-        return (base + (first + np.uint64(i) * step) % np.uint64(self.width) for i in range(PROBES))
+        return ((first + np.uint64(i) * step) % np.uint64(8 * len(self.bits)) for i in range(PROBES))
 
     def present(self, keys: np.ndarray, level: int) -> np.ndarray:
         """Which keys have all bits of a level set."""
         left = np.arange(len(keys))
-        for i, place in enumerate(self._places(keys, level)):
-            place = place[left] if i else place
+        for place in self._places(keys, level):
+            place = place[left]
             left = left[(self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
         return left
 
-    def classes(self, keys: np.ndarray) -> np.ndarray:
-        """The frequency class of each n-gram; 0 if it is not in the filter."""
-        found, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.lowest
-        while len(left := left[self.present(keys[left], level)]):
-            found[left] = level
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many levels hold each n-gram."""
+        found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+        while level < len(TYPICAL) - 1 and len(left := left[self.present(keys[left], level)]):
             level += 1
+            found[left] = level
         return found
 
-    def add(self, keys: np.ndarray, classes: np.ndarray) -> None:
-        """Put n-grams of one segment into the filter, once per level up to their class."""
-        for level in range(self.lowest, int(classes.max(initial=0)) + 1):
-            for place in self._places(keys[classes >= level], level):
-                np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-
 
-def _filter(grams: DataFrame, segments: int) -> BloomCounts:
-    """Build the filter segment by segment on the workers and put the runs together."""
+def _portions(docs: DataFrame) -> DataFrame:
+    """Texts in rows of about ``PORTION_BYTES``, so that each portion is always read as a whole."""
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes = [_frequency_class(np.frombuffer(c.as_py(), np.int64)) for c in batch.column(1)]
-            levels = [[int(np.maximum(q - low + 1, 0).sum()) for low in range(1, 64)] for q in classes]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(levels, pa.list_(pa.int64()))], ["segment", "levels"])
-
-    levels = grams.select("segment", "counts").mapInArrow(sizes, "segment long, levels array<long>")
-    levels = levels.select("segment", F.posexplode("levels").alias("low", "n")).groupBy("segment", "low").agg(F.sum("n").alias("n"))
-    most = dict(levels.groupBy("low").agg(F.max("n")).collect()) or {0: 0}
-    width = lambda low: -(-max(most[low], 8) * BITS_PER_LEVEL // 64) * 64
-    lowest = next((low for low in sorted(most) if width(low) * segments <= MOST_BITS), max(most))
-    model = BloomCounts(np.zeros(0, np.uint8), segments, width(lowest), lowest + 1)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segment, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                own = BloomCounts(np.zeros(model.width // 8, np.uint8), 1, model.width, model.lowest)
-                own.add(np.frombuffer(keys, np.uint64), _frequency_class(np.frombuffer(counts, np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([own.bits.tobytes()])], ["segment", "bits"])
+            if len(batch):
+                _, offsets = text_bytes(batch.column(3))
+                cuts = np.concatenate(([0], np.flatnonzero(np.diff(offsets[:-1] // PORTION_BYTES)) + 1, [len(batch)]))
+                lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), c) for c in batch.columns[1:]]
+                columns = [batch.column(0).take(pa.array(cuts[:-1])), pa.array(np.diff(offsets[cuts])), *lists]
+                yield pa.RecordBatch.from_arrays(columns, ["portion", "bytes", "doc_id", "held_out", "text"])
+
+    schema = "portion long, bytes long, doc_id array<long>, held_out array<boolean>, text array<string>"
+    rows = docs.select(F.monotonically_increasing_id().alias("portion"), F.col("doc_id").cast("long"), "held_out", "text")
+    return stored(rows.mapInArrow(pack, schema), "portions")
 
-    model.bits = np.zeros((segments, model.width // 8), np.uint8)
-    for segment, bits in grams.select("segment", "keys", "counts").mapInArrow(build, "segment long, bits binary").toLocalIterator():
-        model.bits[segment] |= np.frombuffer(bits, np.uint8)
-    model.bits = model.bits.ravel()
-    return model
 
+def _answers(portions: DataFrame, segments: int) -> DataFrame:
+    """What each segment knows of the n-grams of each portion.
 
-def _word_counts(grams: DataFrame) -> DataFrame:
-    """``(word, count)`` of every training token, as rows."""
+    ``levels`` has a byte for each distinct n-gram of the portion in the
+    segment, by rising hash; ``counts`` the exact counts, for single words
+    only. ``tokens`` and ``kinds`` add up to the number of training tokens and
+    of distinct ones.
+    """
+    asked = pa.schema([("segment", pa.int64()), ("n", pa.int32()), ("portion", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    names = ["portion", "n", "segment", "levels", "counts", "tokens", "kinds"]
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                columns = [pa.array(np.frombuffer(x, np.int64)) for x in (keys, counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "count"])
+            for i, portion in enumerate(batch.column(0).to_pylist()):
+                row, token = _tokens(batch.column(2)[i].values)
+                trained = ~batch.column(1)[i].values.fill_null(True).to_numpy(zero_copy_only=False)[row]
+                for n, keys in ((1, token), (2, _pairs(row, token))):
+                    keys, which = np.unique(keys, return_inverse=True)
+                    order, segment = _by_segment(keys, segments)
+                    keys, counts = keys[order], np.bincount(which, trained)[order].astype(np.int32)
+                    ends = np.flatnonzero(np.diff(segment, prepend=-1, append=-1))
+                    rows = [(int(segment[a]), n, portion, keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), asked.types)], schema=asked)
+
+    def answer(segment: int, n: int, parts: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        portion, keys, counts = zip(*parts)
+        keys, which = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
+        counts = np.bincount(which, np.frombuffer(b"".join(counts), np.int32)).astype(np.int64)
+        seen = counts > 0
+        levels = BloomCounts.of(keys[seen], _levels(counts[seen])).levels(keys)[which]
+        ends = np.cumsum([0, *(len(k) // 8 for _, k, _ in parts)])
+        cut = lambda values: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        once = lambda value: [int(value) if n == 1 else 0] + [0] * (len(parts) - 1)
+        exact = cut(counts[which]) if n == 1 else [b""] * len(parts)
+        columns = [portion, [n] * len(parts), [segment] * len(parts), cut(levels), exact, once(counts.sum()), once(seen.sum())]
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return grams.where("n = 1").select("keys", "counts").mapInArrow(unpack, "word long, count long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, parts = None, []
+        for batch in batches:
+            for segment, n, *part in zip(*(c.to_pylist() for c in batch.columns)):
+                if (segment, n) != group:
+                    if parts:
+                        yield answer(*group, parts)
+                    group, parts = (segment, n), []
+                parts.append(part)
+        if parts:
+            yield answer(*group, parts)
+
+    questions = portions.select("portion", "held_out", "text").mapInArrow(ask, "segment long, n int, portion long, keys binary, counts binary")
+    sorted_by_segment = questions.repartition("segment").sortWithinPartitions("segment", "n")
+    return stored(sorted_by_segment.mapInArrow(run, "portion long, n int, segment long, levels binary, counts binary, tokens long, kinds long"), "answers")
 
 
 def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -207,52 +194,33 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     token is unknown.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(held_out).alias("held_out"))
-    grams, segments = _counted(docs.where("not held_out"))
-    counts = _word_counts(grams)
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    portions = _portions(docs)
+    size = portions.agg(F.sum("bytes")).first()[0] or 0
+    segments = min(max(int(size) // SEGMENT_BYTES, 1), MOST_SEGMENTS)
+    answers = _answers(portions, segments)
+    total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     mass = total + 0.5 * (distinct + 1)
-    model = (_filter(grams, segments), common["word"].to_numpy(), common["count"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bloom, common, common_counts = shared.value
-        # A class holds counts from 2**q to 2 * 2**q; a missing n-gram was seen once or never.
-        typical = np.concatenate(([0.7], 1.4 * 2.0 ** np.arange(1, 64)))
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                n, (row, token) = len(part), _tokens(part.column(3))
+            for i in range(len(batch)):
+                doc_id, held_out, texts, known = (c[i].values for c in batch.columns)
+                n, (row, token) = len(texts), _tokens(texts)
                 kinds, which = np.unique(token, return_inverse=True)
-                once = typical[bloom.classes(kinds)]
-                before = np.concatenate(([np.searchsorted(kinds, _END)], which[:-1]))
-                before[np.flatnonzero(np.diff(row)) + 1] = np.searchsorted(kinds, _END)
-                classes = bloom.classes(_pairs(row, token))
-                together = np.where(classes > 0, np.minimum(typical[classes], once[before]), 0)
-                chance = (together + SMOOTHING * (once[which] + 0.5) / mass) / (once[before] + SMOOTHING)
-                exact = np.full(len(kinds), -1)
-                if len(common):
-                    place = np.minimum(np.searchsorted(common, kinds.view(np.int64)), len(common) - 1)
-                    exact = np.where(common[place] == kinds.view(np.int64), common_counts[place], -1)
-                known = exact[which] > 0
-                base = np.bincount(row[known], np.log10((exact[which][known] + 0.5) / mass), n)
-                pairs, times = np.unique(row[~known] * len(kinds) + which[~known], return_counts=True)
-                ends = pa.array(np.searchsorted(pairs, np.arange(n + 1) * len(kinds)), pa.int32())
-                rare = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (kinds.view(np.int64)[pairs % len(kinds)], times)]
-                columns = [*part.columns[:3], pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(row[known], minlength=n)),
-                           pa.array(base), pa.array(np.bincount(row, np.log10(chance), n)), *rare]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "words", "times"])
-
-    schema = "key long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, words array<long>, times array<long>"
-    texts = docs.select(F.monotonically_increasing_id().alias("key"), F.col("doc_id").cast("long"), "held_out", "text")
-    scored = stored(texts.mapInArrow(run, schema), "scored")
-    rare = scored.select("key", F.explode(F.arrays_zip("words", "times")).alias("w")).select("key", F.col("w.words").alias("word"), "w.times")
-    count = F.coalesce("count", F.lit(0))
-    rest = rare.join(counts, "word", "left").groupBy("key").agg(
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((count + 0.5) / F.lit(float(mass)))).alias("more_base"),
-    )
-    return scored.drop("words", "times").join(rest, "key", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score",
-    )
+                pairs, pair = np.unique(_pairs(row, token), return_inverse=True)
+                levels = np.frombuffer(b"".join(known.field("levels").to_pylist()), np.uint8)
+                exact, once, together = np.zeros(len(kinds), np.int64), np.zeros(len(kinds)), np.zeros(len(pairs))
+                order, _ = _by_segment(kinds, segments)
+                exact[order] = np.frombuffer(b"".join(known.field("counts").to_pylist()), np.int64)
+                once[order] = TYPICAL[levels[: len(kinds)]]
+                together[_by_segment(pairs, segments)[0]] = np.where(levels[len(kinds) :] > 0, TYPICAL[levels[len(kinds) :]], 0)
+                first = once[np.searchsorted(kinds, _before(row, token))]
+                chance = (np.minimum(together[pair], first) + SMOOTHING * (once[which] + 0.5) / mass) / (first + SMOOTHING)
+                columns = [doc_id, held_out, pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(row[exact[which] > 0], minlength=n)),
+                           pa.array(np.full(n, total, np.int64)), pa.array(np.bincount(row, np.log10((exact[which] + 0.5) / mass), n)),
+                           pa.array(np.bincount(row, np.log10(chance), n))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    known = answers.groupBy("portion").agg(F.sort_array(F.collect_list(F.struct("n", "segment", "levels", "counts"))).alias("known"))
+    texts = portions.join(known, "portion").select("doc_id", "held_out", "text", "known")
+    return texts.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

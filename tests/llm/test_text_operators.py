@@ -66,6 +66,28 @@ def test_language_model_base_score_and_counts(spark):
         assert rows[i].train_tokens == total and rows[i].score < 0
 
 
+def test_language_model_scores_follow_all_counts_however_the_corpus_is_cut(spark, monkeypatch):
+    rng = random.Random(13)
+    texts = {i: prose(rng, rng.randint(0, 60)) for i in range(60)} | {60: None, 61: "unseen words only"}
+    docs = table(spark, texts).withColumn("held_out", F.col("doc_id") % 5 == 1)
+    tokens = {i: [None, *(t or "").lower().split(), None] for i, t in texts.items()}
+    ones = Counter(w for i, ws in tokens.items() if i % 5 != 1 for w in ws[1:])
+    twos = Counter(p for i, ws in tokens.items() if i % 5 != 1 for p in zip(ws, ws[1:]))
+    mass = sum(ones.values()) + 0.5 * (len(ones) + 1)
+    typical = lambda n: 1.4 * 2 ** int(np.log2(n)) if n > 1 else 0.7
+
+    def chance(a, b):
+        together = min(typical(twos[a, b]), typical(ones[a])) if twos[a, b] > 1 else 0
+        return (together + 50 * (typical(ones[b]) + 0.5) / mass) / (typical(ones[a]) + 50)
+
+    for size in (300, 1 << 22):
+        monkeypatch.setattr(language_model, "SEGMENT_BYTES", size)
+        monkeypatch.setattr(language_model, "PORTION_BYTES", size)
+        off = {r.doc_id: r.score - sum(np.log10(chance(*p)) for p in zip(tokens[r.doc_id], tokens[r.doc_id][1:])) for r in language_model.score(docs).collect()}
+        # The filter takes 1 in 500 absent levels for present, which touches a few texts.
+        assert set(off) == set(texts) and np.mean(np.abs(list(off.values())) < 1e-6) > 0.8
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(3)
     texts = {i: prose(rng, 150) for i in range(30)}
