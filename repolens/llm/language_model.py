@@ -1,7 +1,7 @@
 """Scores of texts under a bigram model held in log-frequency Bloom filters.
 
 Training counts every word and word pair of the chosen texts. Counts are kept
-as frequency classes: an n-gram is put into a Bloom filter once for each level
+as frequency classes (1, 2-3, 4-7, ...): an n-gram is put into a Bloom filter once for each level
 up to its class, so its class is found again by probing levels until one is
 missing.
 
@@ -34,8 +34,8 @@ SMOOTHING = 50.0
 #: Text that asks for its n-grams at once, and text whose n-grams are counted in one segment.
 PORTION_BYTES = SEGMENT_BYTES = 4 << 20
 MOST_SEGMENTS = 1 << 20
-#: About how often an n-gram with so many levels was seen. One without a level was seen once or never.
-TYPICAL = np.concatenate(([0.7], 1.4 * 2.0 ** np.arange(1, 64)))
+#: About how often an n-gram with so many levels was seen: never, once, 2-3 times, 4-7 times and so on.
+TYPICAL = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, 64)))
 
 _CODES = byte_codes(lower=True)
 _END = np.uint64(1)
@@ -70,8 +70,8 @@ def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    """How many levels of the filter hold an n-gram seen so often: 1 for 2-3 times, 2 for 4-7, and so on."""
-    return np.log2(np.maximum(counts, 1)).astype(np.int64)
+    """How many levels of the filter hold an n-gram seen so often: 1 for once, 2 for 2-3 times, 3 for 4-7, and so on."""
+    return np.log2(counts).astype(np.int64) + 1
 
 
 @dataclass
@@ -213,7 +213,7 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
                 order, _ = _by_segment(kinds, segments)
                 exact[order] = np.frombuffer(b"".join(known.field("counts").to_pylist()), np.int64)
                 once[order] = TYPICAL[levels[: len(kinds)]]
-                together[_by_segment(pairs, segments)[0]] = np.where(levels[len(kinds) :] > 0, TYPICAL[levels[len(kinds) :]], 0)
+                together[_by_segment(pairs, segments)[0]] = TYPICAL[levels[len(kinds) :]]
                 first = once[np.searchsorted(kinds, _before(row, token))]
                 chance = (np.minimum(together[pair], first) + SMOOTHING * (once[which] + 0.5) / mass) / (first + SMOOTHING)
                 columns = [doc_id, held_out, pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(row[exact[which] > 0], minlength=n)),

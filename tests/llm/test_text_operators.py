@@ -74,11 +74,10 @@ def test_language_model_scores_follow_all_counts_however_the_corpus_is_cut(spark
     ones = Counter(w for i, ws in tokens.items() if i % 5 != 1 for w in ws[1:])
     twos = Counter(p for i, ws in tokens.items() if i % 5 != 1 for p in zip(ws, ws[1:]))
     mass = sum(ones.values()) + 0.5 * (len(ones) + 1)
-    typical = lambda n: 1.4 * 2 ** int(np.log2(n)) if n > 1 else 0.7
+    typical = lambda n: 1.4 * 2 ** int(np.log2(n)) if n > 1 else n
 
     def chance(a, b):
-        together = min(typical(twos[a, b]), typical(ones[a])) if twos[a, b] > 1 else 0
-        return (together + 50 * (typical(ones[b]) + 0.5) / mass) / (typical(ones[a]) + 50)
+        return (min(typical(twos[a, b]), typical(ones[a])) + 50 * (typical(ones[b]) + 0.5) / mass) / (typical(ones[a]) + 50)
 
     for size in (300, 1 << 22):
         monkeypatch.setattr(language_model, "SEGMENT_BYTES", size)
@@ -88,6 +87,13 @@ def test_language_model_scores_follow_all_counts_however_the_corpus_is_cut(spark
         assert set(off) == set(texts) and np.mean(np.abs(list(off.values())) < 1e-6) > 0.8
 
 
+def test_a_word_pair_seen_once_scores_above_one_never_seen(spark):
+    texts = {1: "red blue", 2: "green over", 3: "red blue", 4: "red over"}
+    docs = table(spark, texts).withColumn("held_out", F.col("doc_id") > 2)
+    rows = {r.doc_id: r for r in language_model.score(docs).collect()}
+    assert rows[3].base_score == pytest.approx(rows[4].base_score) and rows[3].score > rows[4].score + 0.01
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(3)
     texts = {i: prose(rng, 150) for i in range(30)}
