@@ -158,6 +158,14 @@ def test_leaks_with_new_numbers_but_not_with_inconsistent_ones(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(1, 9), (2, 9)}
 
 
+def test_leaks_with_new_names_at_sentence_starts_and_short_items(spark):
+    asked = "{} has {} apples. {} has {} apples. {} has {} apples. How many apples do they have?"
+    texts = {1: "Read this. " + asked.format("Eva", 4, "Jim", 6, "Lea", 7), 2: "So what is the capital of Peru then", 3: "He said Bob has 3 today", 4: "Amy has 3 today", 5: "What is it"}
+    items = [(1, asked.format("Tom", 3, "Ann", 5, "Bob", 9)), (2, "What is the capital of Peru?"), (3, "Bob has 3")]
+    rows = decontamination.contaminated(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_licences_are_found_and_prose_is_not(spark):
     rng = random.Random(8)
     mit = licenses.TEMPLATES["MIT text"].replace("Software", "Program", 1)
