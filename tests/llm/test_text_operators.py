@@ -173,6 +173,24 @@ def test_licences_are_found_and_prose_is_not(spark):
     assert {(r.doc_id, r.license) for r in licenses.license_notices(table(spark, texts)).collect()} == {(1, "MIT text"), (3, "MIT notice")}
 
 
+def test_common_licences_are_told_apart(spark):
+    header = licenses.TEMPLATES["GPL-3.0 header"]
+    wanted = {
+        "// SPDX-License-Identifier: Apache-2.0": {"Apache-2.0 SPDX"}, "Licensed under CC BY-SA 4.0.": {"CC-BY-SA-4.0 notice"},
+        "Released under the BSD 3-Clause License.": {"BSD-3-Clause notice"}, "Under the Mozilla Public License, v. 2.0.": {"MPL-2.0 notice"},
+        header.replace("version 3", "version 2"): {"GPL-2.0 header"}, header: {"GPL-3.0 header"},
+        header.replace("version 3", "version 2") + "and also\n" + header.replace("useful", "good"): {"GPL-2.0 header", "GPL-3.0 header"},
+        "Available under the GNU General Public License.": {"GPL notice"}, "Licensed under the GNU General Public License, version 2": {"GPL-2.0 notice"},
+        licenses.TEMPLATES["BSD-3-Clause text"]: {"BSD-3-Clause text"}, licenses.TEMPLATES["Apache-2.0 header"]: {"Apache-2.0 header"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"CC-BY-4.0 notice"},
+        "Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0 notice"}, "Licensed under the Apache License, Version 2.0.": {"Apache-2.0 notice"},
+    }
+    found = {i: set() for i in range(len(wanted))}
+    for r in licenses.license_notices(table(spark, dict(enumerate(wanted)))).collect():
+        found[r.doc_id].add(r.license)
+    assert list(found.values()) == list(wanted.values())
+
+
 def test_tokens_equal_those_of_another_encoder_and_decode_exactly(spark):
     ranks = bpe.default_ranks()
     other = tiktoken.Encoding("same", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
