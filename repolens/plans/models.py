@@ -393,8 +393,8 @@ def cv_grid_search(
     threads = parallelism or max(1, min(8, spark.sparkContext.defaultParallelism))
     blocks = M.block_count(encoded)
     encoded = M.in_blocks(encoded, blocks).cache()
-    # Thirty iterations at most: lineage stays short without checkpoints.
-    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=blocks, checkpoint_interval=-1)
+    # Without checkpoints, the lineage of thirty iterations is too deep to be sent to tasks.
+    als = M.als_estimator(10, 15, 0.1, nonnegative=True, seed=seed, blocks=blocks, checkpoint_interval=10)
     settings = sorted((r, it, reg) for r in ranks for it in max_iters for reg in reg_params)
     grid = [{als.rank: r, als.maxIter: it, als.regParam: reg} for r, it, reg in settings]
     cv = CrossValidator(
