@@ -92,11 +92,14 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-def words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> Words:
-    """Split texts at ASCII white space and hash each word by the given byte codes."""
+def words(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, gaps: np.ndarray = _SPACE) -> Words:
+    """Split texts at ASCII white space, or at the bytes that ``gaps`` marks, and hash each word by the given byte codes.
+
+    ``gaps`` has a flag for each byte value and must mark white space too.
+    """
     starts, ends, hashes = [], [], []
     for a, b in _slices(data, offsets):
-        word = ~_SPACE[data[a:b]]
+        word = ~gaps[data[a:b]]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
         last[:-1] &= ~word[1:]
@@ -132,6 +135,19 @@ def plain_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(start, end, found.row[some], np.concatenate(hashes))
 
 
+def portions(batch: pa.RecordBatch, column: int, most_rows: int = 1_000, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts in ``column`` fill about ``most_bytes``; one longer text comes alone."""
+    sizes = np.diff(text_bytes(batch.column(column))[1])
+    start = filled = 0
+    for row, size in enumerate(sizes):
+        if row > start and (filled + size > most_bytes or row - start == most_rows):
+            yield batch.slice(start, row - start)
+            start, filled = row, 0
+        filled += size
+    if len(batch) > start:
+        yield batch.slice(start)
+
+
 def _slices(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes into slices of about ``SLICE_BYTES`` that never split a word."""
     a, total = 0, len(data)

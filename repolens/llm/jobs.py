@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import bpe, decontamination, language_model, licenses, pii, quality, repeats, simhash, sketches
+from repolens.llm import (
+    bpe, decontamination, language_model, licenses, pii, quality, repeats, resampling, search, simhash, sketches, toxicity,
+)
 from repolens.llm.tables import fold, read
 
 
@@ -77,3 +79,21 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without the 100-byte strings that also start earlier in the corpus."""
     rows = repeats.without_repeats(read(spark, tables_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resembling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document for its likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    rows = resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return rows.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
+
+
+def best_documents_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark text best by their words."""
+    return search.search(search.build(read(spark, tables_dir, "documents")), read(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that never saw fold 1 of the labels."""
+    docs, held_out = read(spark, tables_dir, "documents"), fold("doc_id", 3) == 1
+    scored = toxicity.score(docs, toxicity.fit(docs, read(spark, tables_dir, "labels"), ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
