@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from repolens.llm.batches import SIGN, byte_codes, mix, portions, span_hashes, text_bytes, words
 
 #: Marked texts that are learned from at most.
-TRAINING_ROWS = 10_000
+TRAINING_ROWS = 8_000
 #: Buckets of hashed words, and as many of hashed word beginnings.
 BUCKETS = 1 << 17
 #: Letters (bytes) that make a word's beginning.
@@ -182,7 +182,7 @@ def _leaders(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return np.where(shared.max(1, initial=0) > 9.2, shared.argmax(1) if len(shared) else 0, -1)
 
 
-def _linear(row: np.ndarray, entry: np.ndarray, value: np.ndarray, toxic: np.ndarray, most: int = 2_000, decay: float = 0.3) -> Classifier:
+def _linear(row: np.ndarray, entry: np.ndarray, value: np.ndarray, toxic: np.ndarray, most: int = 1_000, decay: float = 0.3) -> Classifier:
     """Fit the probabilities by Newton's method on the entries that differ most between toxic and other texts."""
     errors, _ = excess(row, entry, toxic)
     chosen = np.argsort(-np.abs(errors), kind="stable")[:most]
@@ -190,16 +190,19 @@ def _linear(row: np.ndarray, entry: np.ndarray, value: np.ndarray, toxic: np.nda
     place = np.full(_ENTRIES, -1)
     place[chosen] = np.arange(len(chosen))
     used = place[entry] >= 0
-    values = np.zeros((len(toxic), len(chosen) + 1))
+    values = np.zeros((len(toxic), len(chosen) + 1), np.float32)
     values[row[used], place[entry[used]]] = value[used]
     values[:, -1] = 1
     penalty = np.full(len(chosen) + 1, decay)
     penalty[-1] = 1e-3
     weights = np.zeros(len(chosen) + 1)
     for _ in range(12):
-        chance = 1 / (1 + np.exp(-np.clip(values @ weights, -30, 30)))
-        slope = values.T @ (toxic - chance) - penalty * weights
-        bend = (values * (chance * (1 - chance) + 1e-6)[:, None]).T @ values + np.diag(penalty)
+        slope, bend = -penalty * weights, np.diag(penalty)
+        for at in range(0, len(toxic), 1_000):
+            some = values[at : at + 1_000].astype(float)
+            chance = 1 / (1 + np.exp(-np.clip(some @ weights, -30, 30)))
+            slope += (toxic[at : at + 1_000] - chance) @ some
+            bend += (some * (chance * (1 - chance) + 1e-6)[:, None]).T @ some
         weights += np.linalg.solve(bend, slope)
     full = np.zeros(_ENTRIES)
     full[chosen] = weights[:-1]
@@ -230,9 +233,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, seed: int = 11, max_
     sample = rows.mapInArrow(run, "doc_id long, toxic int, entries array<int>, values array<float>").toPandas()
     sample = sample.sort_values("doc_id", kind="stable")
     marked = sample["toxic"].to_numpy(float)
-    row = np.repeat(np.arange(len(sample)), [len(e) for e in sample["entries"]])
-    entry = np.concatenate([np.zeros(0, np.int32), *sample["entries"]]).astype(np.int64)
-    value = np.concatenate([np.zeros(0, np.float32), *sample["values"]]).astype(float)
+    row = np.repeat(np.arange(len(sample), dtype=np.int32), [len(e) for e in sample["entries"]])
+    entry = np.concatenate([np.zeros(0, np.int32), *sample.pop("entries")])
+    value = np.concatenate([np.zeros(0, np.float32), *sample.pop("values")])
     plain = np.zeros((len(sample), PLAIN_VOTERS), bool)
     plain[row[entry >= 2 * BUCKETS], entry[entry >= 2 * BUCKETS] - 2 * BUCKETS] = True
     toxic, _, _ = posterior(np.hstack((plain, learned_votes(row, entry, marked))), marked)
