@@ -266,3 +266,15 @@ def test_pipeline_on_odd_and_empty_tables(spark, folder):
     assert docs.count() <= folder[1]
     for r in corpus_pipeline.run(spark, folder[0]).select("text", F.size("ids").alias("n")).collect():
         assert (r.n > 0) == bool(r.text)
+
+
+def test_pipeline_decides_by_row_where_ids_repeat_or_miss(spark, tmp_path):
+    rng = random.Random(14)
+    first, second, third, leaked = (prose(rng, 80) for _ in range(4))
+    rows = [(1, first), (5, first), (5, second), (9, third), (9, third), (None, third), (None, prose(rng, 80)), (7, prose(rng, 80)), (7, leaked), (None, leaked + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, " ".join(leaked.split()[10:50]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    ids = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    assert ids(kept.where(F.col("text").isin(first, second, third))) == Counter({(1, first): 1, (5, second): 1, (9, third): 1})
+    assert ids(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == Counter(rows[:8])
