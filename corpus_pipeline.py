@@ -23,16 +23,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.score(docs, model).where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``row`` beside a number of its own, stored so that the numbers stay.
+
+    Ids can repeat or be missing, so the stages below decide by these numbers.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates, and those without an id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: that of the smallest id, a missing id being the largest."""
+    rows = numbered(docs)
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text")
+    groups = simhash.near_duplicate_groups(texts, shingle_words=3, max_bits=3).select(F.col("doc_id").alias("number"), "component_id")
+    ids = rows.select("number", F.col("row.doc_id").isNull().alias("missing"), "row.doc_id")
+    first = groups.join(ids, "number").groupBy("component_id").agg(F.min(F.struct("missing", "doc_id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, also with other numbers or names."""
-    leaks = decontamination.contaminated(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows whose text contains a benchmark item, also with other numbers or names."""
+    rows = numbered(docs)
+    leaks = decontamination.contaminated(rows.select(F.col("number").alias("doc_id"), "row.text"), read(spark, sf_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
