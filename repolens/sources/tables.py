@@ -45,9 +45,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("project_id", _ID), ("language", _S), ("bytes", _ID), ("created_at", _TS),
     ),
     "readme_files": _schema(("path", _S), ("status", _I), ("content", _S)),
+    "readme_variants": _schema(("path", _S), ("status", _I), ("content", _S)),
 }
 
-BASE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# Reports over "every table" cover these; ``readme_variants`` adds files to ``readme_files``.
+BASE_TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "readme_variants")
 
 
 def table_path(location: str, name: str) -> str:

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from repolens.sources.tables import BASE_TABLES, table_path
+from repolens.sources.tables import SCHEMAS, table_path
 
 
 def data_root() -> str:
@@ -53,7 +53,7 @@ def odd() -> str:
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in BASE_TABLES:
+    for name in SCHEMAS:
         path = table_path(tables_dir, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
