@@ -186,12 +186,13 @@ def score_pairs(fm: FactorModel, pairs: DataFrame, user: str, item: str) -> Data
     return scored.drop("user", "item").withColumnRenamed("prediction", "score")
 
 
-# Users and items whose factors are multiplied at once.
-FACTOR_BLOCK = 2048
+# Users, and items, whose factors are multiplied at once. Users are sent once for
+# every block of items, so those are large.
+FACTOR_BLOCK, ITEM_BLOCK = 1024, 8192
 
 
 def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
-    """``(user, item, score)``: each given user's k best items, ties by item id.
+    """``(user, item, score, rank)``: each given user's k best items, ties by item id.
 
     Items that ``rated``, a table of ``(user, item)``, pairs with the user are
     left out. Factors are packed into blocks; each block of users meets each
@@ -201,12 +202,13 @@ def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataF
     ``items`` (one id column) restricts the candidates.
     """
     ids = users.select(F.col(user).alias("id")).distinct()
-    left, n_left = _factor_blocks(fm.user_factors().join(ids, "id", "left_semi"), "u")
+    left, n_left = _factor_blocks(fm.user_factors().join(ids, "id", "left_semi"), "u", FACTOR_BLOCK)
     candidates = fm.item_factors()
     if items is not None:
         candidates = candidates.join(items.select(F.col(items.columns[0]).alias("id")), "id", "left_semi")
-    right, n_right = _factor_blocks(candidates, "i")
-    pairs = left.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1)))).join(right, "i")
+    right, n_right = _factor_blocks(candidates, "i", ITEM_BLOCK)
+    # Rated pairs meet the block numbers first, so vectors are moved once, when they are joined last.
+    pairs = left.select("u").withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))))
     if rated is not None:
         seen = rated.select(F.col(user).alias("uid"), F.col("item").alias("iid")).distinct()
         seen = seen.groupBy(_block("uid", n_left).alias("u"), _block("iid", n_right).alias("i"))
@@ -214,6 +216,7 @@ def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataF
     else:
         none = F.array().cast("array<bigint>")
         pairs = pairs.select("*", none.alias("seen_u"), none.alias("seen_i"))
+    pairs = pairs.join(left, "u").join(right, "i")
 
     def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -236,16 +239,16 @@ def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataF
 
     columns = ["u_ids", "u_vectors", "i_ids", "i_vectors", "seen_u", "seen_i"]
     found = pairs.select(*columns).mapInPandas(best, f"{user} bigint, item bigint, score float")
-    return rank_within_user(found, user, "item", k=k).drop("rank")
+    return rank_within_user(found, user, "item", k=k)
 
 
 def _block(column: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
 
 
-def _factor_blocks(factors: DataFrame, name: str) -> tuple[DataFrame, int]:
+def _factor_blocks(factors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """Factor vectors packed by block number, and the number of blocks."""
-    blocks = max(1, math.ceil(factors.count() / FACTOR_BLOCK))
+    blocks = max(1, math.ceil(factors.count() / size))
     packed = factors.groupBy(_block("id", blocks).alias(name)).agg(F.collect_list(F.struct("id", "features")).alias("f"))
     return packed.select(name, F.col("f.id").alias(f"{name}_ids"), F.col("f.features").alias(f"{name}_vectors")), blocks
 

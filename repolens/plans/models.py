@@ -2,9 +2,9 @@
 
 The implicit commit model (rank 50, 20 iterations, regularization 10, alpha
 20) is fitted once per session and tables folder and shared by every job that
-needs it. All-user recommendations use MLlib's blocked top-k, so no user x
-repository table is ever built; per-user re-ranking only touches each user's
-bounded candidate list.
+needs it. All-user recommendations multiply packed blocks of user and item
+vectors and keep the best k of each pairing, so no user x repository table is
+ever built.
 """
 
 from __future__ import annotations
@@ -133,12 +133,12 @@ def commit_recommendations(
     fm = _check_reload(fm, f"{out}/model", spark)
     lookup = _lookup(spark, tables_dir)
     served = _served_users(lookup, ratings)
-    top = M.rank_within_user(M.top_items(fm, served, "user_id", k), "user_id", "item", k=k)
+    top = M.top_items(fm, served, "user_id", k)
     recs = _publishable(top.withColumnRenamed("user_id", "recs_for_userid"), lookup,
                         load_tables(spark, tables_dir).users)
     recs = PR.materialize(recs, f"{out}/recommendations")
     publish_table(recs, table or "commit_recommendations", f"{out}/recommendations_table")
-    cold_lookup_users(spark, tables_dir).write.mode("overwrite").json(f"{out}/cold_users")
+    _known_and_cold(lookup, ratings).write.mode("overwrite").json(f"{out}/cold_users")
     return recs
 
 
@@ -154,7 +154,7 @@ def commit_recommendations_unseen(
     lookup = _lookup(spark, tables_dir)
     served = _served_users(lookup, ratings)
     rated = ratings.select("user_id", F.col("repo_id").alias("item")).distinct()
-    top = M.rank_within_user(M.top_items(fm, served, "user_id", k, rated), "user_id", "item", k=k)
+    top = M.top_items(fm, served, "user_id", k, rated)
     recs = _publishable(top.withColumnRenamed("user_id", "recs_for_userid"), lookup,
                         load_tables(spark, tables_dir).users)
     return PR.materialize(recs, f"{out}/recommendations")
@@ -206,9 +206,12 @@ def implicit_model_factors(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def cold_lookup_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup users, how many the commit model knows, and how many it does not."""
-    lookup_users = _lookup(spark, tables_dir).select("user_id").distinct()
-    known = PR.commit_rating_table(spark, tables_dir).select("user_id").distinct().withColumn("_k", F.lit(True))
-    flagged = lookup_users.join(known, "user_id", "left")
+    return _known_and_cold(_lookup(spark, tables_dir), PR.commit_rating_table(spark, tables_dir))
+
+
+def _known_and_cold(lookup: DataFrame, ratings: DataFrame) -> DataFrame:
+    known = ratings.select("user_id").distinct().withColumn("_k", F.lit(True))
+    flagged = lookup.select("user_id").distinct().join(known, "user_id", "left")
     return flagged.agg(
         F.count(F.lit(1)).alias("n_lookup_users"),
         F.count_if(F.col("_k").isNotNull()).alias("n_known"),
@@ -337,8 +340,7 @@ def cohort_star_recommendations(
     members = S.cohort(t.users, t.watchers, t.projects, PINNED_USERS).select(F.col("id").alias("user_id"))
     served = S.keep_if_in(members, "user_id", t.users.select("id"))
     rated = ratings.select("user_id", F.col("repo_id").alias("item"))
-    top = M.top_items(fm, served, "user_id", k, rated, items=lookup.select("repo_id"))
-    top = M.rank_within_user(top, "user_id", "item", k=k).withColumnRenamed("user_id", "recs_for_userid")
+    top = M.top_items(fm, served, "user_id", k, rated, items=lookup.select("repo_id")).withColumnRenamed("user_id", "recs_for_userid")
     return PR.materialize(_publishable(top, lookup, t.users), f"{out}/recommendations")
 
 
@@ -475,7 +477,7 @@ def implicit_ranking_evaluation(
                  seed=seed)
     users = S.keep_if_in(held.select("user_id").distinct(), "user_id", train.select("user_id"))
     rated = train.select("user_id", F.col("repo_id").alias("item"))
-    top = PR.materialize(M.rank_within_user(M.top_items(fm, users, "user_id", max(ks), rated), "user_id", "item", k=max(ks)), f"{out}/top")
+    top = PR.materialize(M.top_items(fm, users, "user_id", max(ks), rated), f"{out}/top")
     parts = [
         E.ranking_metrics(top.filter(F.col("rank") <= k), held, "user_id", "item", k)
         .select(F.lit("als").alias("method"), "*")

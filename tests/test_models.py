@@ -290,6 +290,7 @@ class _Factors:
 
 def test_top_items_equals_full_ranking_with_ties_and_a_heavy_user(spark, monkeypatch):
     monkeypatch.setattr(M, "FACTOR_BLOCK", 16)
+    monkeypatch.setattr(M, "ITEM_BLOCK", 16)
     rng = np.random.default_rng(5)
     u, v = rng.normal(size=(40, 4)).astype(np.float32), rng.normal(size=(90, 4)).astype(np.float32)
     v[30:60] = v[0:30]  # equal vectors: every score appears twice
