@@ -1,9 +1,14 @@
 """Scores of texts under a bigram model held in log-frequency Bloom filters.
 
-Training counts every word and word pair of the chosen texts. Counts are kept
-as frequency classes (1, 2-3, 4-7, ...): an n-gram is put into a Bloom filter once for each level
-up to its class, so its class is found again by probing levels until one is
-missing.
+Training counts every word and word pair of the chosen texts. Counts of pairs
+are kept as frequency classes (1, 2-3, 4-7, ...): a pair is put into a Bloom
+filter once for each level up to its class, so its class is found again by
+probing levels until one is missing.
+
+A pair counts as often as its class guarantees, and a word as often as it was
+counted. What follows a word was then never seen more often than the word
+itself, so the probabilities of all next tokens add up to at most 1; pairs that
+the filter takes for present are the only exception.
 
 N-grams are dealt into segments by their hash, and every segment has a filter
 of its own, as large as its n-grams need. The model therefore grows with the
@@ -34,8 +39,8 @@ SMOOTHING = 50.0
 #: Text that asks for its n-grams at once, and text whose n-grams are counted in one segment.
 PORTION_BYTES = SEGMENT_BYTES = 4 << 20
 MOST_SEGMENTS = 1 << 20
-#: About how often an n-gram with so many levels was seen: never, once, 2-3 times, 4-7 times and so on.
-TYPICAL = np.concatenate(([0.0, 1.0], 1.4 * 2.0 ** np.arange(1, 64)))
+#: How often an n-gram with so many levels was seen at least: never, once, twice, 4 times and so on.
+AT_LEAST = np.concatenate(([0.0], 2.0 ** np.arange(64)))
 
 _CODES = byte_codes(lower=True)
 _END = np.uint64(1)
@@ -106,7 +111,7 @@ class BloomCounts:
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """How many levels hold each n-gram."""
         found, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
-        while level < len(TYPICAL) - 1 and len(left := left[self.present(keys[left], level)]):
+        while level < len(AT_LEAST) - 1 and len(left := left[self.present(keys[left], level)]):
             level += 1
             found[left] = level
         return found
@@ -132,9 +137,8 @@ def _portions(docs: DataFrame) -> DataFrame:
 def _answers(portions: DataFrame, segments: int) -> DataFrame:
     """What each segment knows of the n-grams of each portion.
 
-    ``levels`` has a byte for each distinct n-gram of the portion in the
-    segment, by rising hash; ``counts`` the exact counts, for single words
-    only. ``tokens`` and ``kinds`` add up to the number of training tokens and
+    By rising hash, ``levels`` has a byte for each distinct word pair of the
+    portion in the segment, ``counts`` the exact count of each distinct word. ``tokens`` and ``kinds`` add up to the number of training tokens and
     of distinct ones.
     """
     asked = pa.schema([("segment", pa.int64()), ("n", pa.int32()), ("portion", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
@@ -158,12 +162,15 @@ def _answers(portions: DataFrame, segments: int) -> DataFrame:
         keys, which = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
         counts = np.bincount(which, np.frombuffer(b"".join(counts), np.int32)).astype(np.int64)
         seen = counts > 0
-        levels = BloomCounts.of(keys[seen], _levels(counts[seen])).levels(keys)[which]
         ends = np.cumsum([0, *(len(k) // 8 for _, k, _ in parts)])
         cut = lambda values: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
         once = lambda value: [int(value) if n == 1 else 0] + [0] * (len(parts) - 1)
-        exact = cut(counts[which]) if n == 1 else [b""] * len(parts)
-        columns = [portion, [n] * len(parts), [segment] * len(parts), cut(levels), exact, once(counts.sum()), once(seen.sum())]
+        exact = levels = [b""] * len(parts)
+        if n == 1:
+            exact = cut(counts[which])
+        else:
+            levels = cut(BloomCounts.of(keys[seen], _levels(counts[seen])).levels(keys)[which])
+        columns = [portion, [n] * len(parts), [segment] * len(parts), levels, exact, once(counts.sum()), once(seen.sum())]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
@@ -209,13 +216,11 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
                 kinds, which = np.unique(token, return_inverse=True)
                 pairs, pair = np.unique(_pairs(row, token), return_inverse=True)
                 levels = np.frombuffer(b"".join(known.field("levels").to_pylist()), np.uint8)
-                exact, once, together = np.zeros(len(kinds), np.int64), np.zeros(len(kinds)), np.zeros(len(pairs))
-                order, _ = _by_segment(kinds, segments)
-                exact[order] = np.frombuffer(b"".join(known.field("counts").to_pylist()), np.int64)
-                once[order] = TYPICAL[levels[: len(kinds)]]
-                together[_by_segment(pairs, segments)[0]] = TYPICAL[levels[len(kinds) :]]
-                first = once[np.searchsorted(kinds, _before(row, token))]
-                chance = (np.minimum(together[pair], first) + SMOOTHING * (once[which] + 0.5) / mass) / (first + SMOOTHING)
+                exact, together = np.zeros(len(kinds), np.int64), np.zeros(len(pairs))
+                exact[_by_segment(kinds, segments)[0]] = np.frombuffer(b"".join(known.field("counts").to_pylist()), np.int64)
+                together[_by_segment(pairs, segments)[0]] = AT_LEAST[levels]
+                first = exact[np.searchsorted(kinds, _before(row, token))]
+                chance = (np.minimum(together[pair], first) + SMOOTHING * (exact[which] + 0.5) / mass) / (first + SMOOTHING)
                 columns = [doc_id, held_out, pa.array(np.bincount(row, minlength=n)), pa.array(np.bincount(row[exact[which] > 0], minlength=n)),
                            pa.array(np.full(n, total, np.int64)), pa.array(np.bincount(row, np.log10((exact[which] + 0.5) / mass), n)),
                            pa.array(np.bincount(row, np.log10(chance), n))]

@@ -74,10 +74,13 @@ def test_language_model_scores_follow_all_counts_however_the_corpus_is_cut(spark
     ones = Counter(w for i, ws in tokens.items() if i % 5 != 1 for w in ws[1:])
     twos = Counter(p for i, ws in tokens.items() if i % 5 != 1 for p in zip(ws, ws[1:]))
     mass = sum(ones.values()) + 0.5 * (len(ones) + 1)
-    typical = lambda n: 1.4 * 2 ** int(np.log2(n)) if n > 1 else n
+    at_least = lambda n: 2 ** int(np.log2(n)) if n else 0
 
     def chance(a, b):
-        return (min(typical(twos[a, b]), typical(ones[a])) + 50 * (typical(ones[b]) + 0.5) / mass) / (typical(ones[a]) + 50)
+        return (at_least(twos[a, b]) + 50 * (ones[b] + 0.5) / mass) / (ones[a] + 50)
+
+    # After every known word, all next tokens and one unknown to the model share a chance of at most 1.
+    assert max(sum(chance(a, b) for b in [*ones, "unknown"]) for a in ones) <= 1
 
     for size in (300, 1 << 22):
         monkeypatch.setattr(language_model, "SEGMENT_BYTES", size)
