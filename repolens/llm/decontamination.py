@@ -4,9 +4,10 @@ Texts become templates: numbers, names and units turn into typed
 placeholders, other words into their lower-case letters. Every window of
 ``WINDOW`` template words of a document is looked up among the benchmark's
 windows by a hash join. Windows at the same distance from an item's start
-belong to one occurrence of the item; there, every placeholder value of the
-item must always meet the same value in the document, which tells a question
-with new numbers from windows that merely look alike.
+belong to one occurrence of the item. If some of the item's windows are missing
+there, every placeholder value of the item must always meet the same value in
+the document, which tells a part of a question with new numbers from windows
+that merely look alike.
 
 A capitalised word that opens a sentence may be a name or not, so texts are
 compared in two forms: one takes such words as they are, the other as names.
@@ -148,6 +149,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     consistent = F.size(F.array_distinct(values)) == F.size("slots")
     enough = F.col("matched") >= F.least(F.lit(LEAST_WINDOWS), F.greatest(F.col("item_windows") - 1, F.lit(1)))
     best = F.max(F.struct("matched", (-F.col("shift")).alias("back"), "item_windows")).alias("best")
-    found = occurrence.where(consistent).join(sizes, ["item_id", "form"]).where(enough)
+    # A text with all windows of an item is that question, even if numbers that were equal in it no longer are.
+    whole = F.col("matched") == F.col("item_windows")
+    found = occurrence.join(sizes, ["item_id", "form"]).where(enough & (consistent | whole))
     found = found.groupBy("doc_id", "item_id").agg(best)
     return found.select("doc_id", "item_id", F.col("best.matched").alias("matched_windows"), "best.item_windows", (-F.col("best.back")).alias("starts_at_word"))

@@ -2,7 +2,8 @@
 
 Strict patterns settle e-mail addresses, IP addresses, card and phone numbers.
 Further candidates (long numbers, access tokens, addresses written out as
-``name (at) host``) are judged without hand-made labels: a regex labeler, a
+``name (at) host``, telephone numbers without a country code, passwords, street
+addresses) are judged without hand-made labels: a regex labeler, a
 gazetteer of trigger words and two context labelers vote on every candidate,
 expectation-maximisation estimates how reliable each labeler is, and a
 logistic classifier learned from the resulting probabilities decides.
@@ -23,9 +24,16 @@ from pyspark.sql import functions as F
 from repolens.llm.tables import stored
 
 #: Kinds in the order in which spans of equal start are listed; the first four are strict.
-KINDS = ("email", "ip", "card", "phone", "number", "secret", "address")
+KINDS = ("email", "ip", "card", "phone", "number", "secret", "address", "telephone", "password", "street")
 STRICT = KINDS[:4]
 
+#: Words for streets in addresses: "12 Baker Street", "Hauptstraße 5", "3 rue Monge", "calle Mayor 7".
+STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Square"
+JOINED_STREETS = "straße|strasse|weg|platz|gasse|allee"
+STREETS_FIRST = "rue|avenue|boulevard|place|calle|avenida|plaza"
+_SECRET_WORDS = "password|passwd|passcode|passwort|pwd"
+_NAME, _PLACE = r"(?:[A-Z]\p{Ll}+\x20[A-Z]\p{Ll}+,?\x20)?", r"[A-Z]\p{Ll}+"
+
 #: A match may only begin where an earlier one ended or outside a run of its own
 #: characters. This finds the same matches and keeps long runs from being tried at each place.
 PATTERNS = {
@@ -36,6 +44,13 @@ PATTERNS = {
     "number": r"(?<![0-9A-Za-z.,-])[0-9](?:[\x20.-]?[0-9]){8,}+(?![0-9A-Za-z])",
     "secret": r"(?<![A-Za-z0-9_/+=-])(?=[A-Za-z_/+=-]{0,40}[0-9])(?=[0-9_/+=-]{0,40}[A-Za-z])[A-Za-z0-9_/+=-]{20,}+",
     "address": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++",
+    "telephone": r"(?<![0-9A-Za-z+(/.-])(?:\([0-9]{2,5}\)|[0-9]{2,5}/)[\x20-]?[0-9](?:[\x20-]?[0-9]){4,}+(?![0-9A-Za-z/])",
+    "password": rf"(?<=\b(?i:{_SECRET_WORDS})\x20?[:=]\x20?[\"']?)[^\s\"',;<>]{{4,}}+",
+    "street": (
+        rf"(?<!\p{{L}}){_NAME}(?:[0-9]{{1,5}}\x20(?:{_PLACE}\x20){{1,3}}(?:{STREETS})\b"
+        rf"|{_PLACE}(?:{JOINED_STREETS})\x20[0-9]{{1,4}}\b|[0-9]{{1,4}},?\x20(?:{STREETS_FIRST})\x20(?:\p{{Ll}}+\x20){{0,2}}{_PLACE}"
+        rf"|(?:{STREETS_FIRST})\x20(?:\p{{Ll}}+\x20){{0,2}}{_PLACE},?\x20[0-9]{{1,4}}\b)"
+    ),
 }
 
 #: Words that announce personal data just before it.
@@ -89,6 +104,9 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     hints = {"email": whole.contains("@"), "phone": whole.contains("+"), "address": whole.rlike(r"[(\[]at[)\]]")}
     digit = whole.rlike("[0-9]")
+    hints["telephone"] = whole.rlike("[0-9][)/][\\x20-]?[0-9]")
+    hints["password"] = whole.rlike(f"(?i:{_SECRET_WORDS})\\x20?[:=]")
+    hints["street"] = digit & whole.rlike(rf"\b(?:{STREETS}|{STREETS_FIRST})\b|(?:{JOINED_STREETS})\x20[0-9]")
     found = {k: F.when(hints.get(k, digit), _matches(whole, k)).otherwise(F.array()) for k in KINDS}
     rows = docs.select(F.struct(*docs.columns).alias("row"), *[found[k].alias(k) for k in KINDS])
     valid = lambda check: lambda span: check(span["value"])
@@ -104,8 +122,9 @@ def votes(span: Column) -> list[Column]:
     size = F.length(_digits(value))
     shaped = value.rlike(r"@|^\+|[(\[]at[)\]]|^[0-9a-f]{32,}$|^[0-9]{12,19}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$")
     plain = before.rlike(r"(?:^|[\s\"'(:=])$") & after.rlike(r"^(?:$|[\s\"').,;:!?])")
+    written = span["kind"].isin("password", "street") | ((span["kind"] == "telephone") & size.between(8, 13))
     return [
-        F.when(shaped, 1).when(size < 9, 0).otherwise(-1),
+        F.when(shaped | written, 1).when(size < 9, 0).otherwise(-1),
         F.when(before.rlike(rf"(?i)\b(?:{TRIGGERS})\b[^A-Za-z]*$"), 1).otherwise(-1),
         F.when(before.rlike(rf"(?i)\b(?:{HARMLESS})\b[^A-Za-z]*$"), 0).when(plain, 1).otherwise(-1),
         F.when(value.rlike(r"^[0-9.,\x20-]*$") & value.rlike(r"(?:^|[^0-9])[0-9]{1,3}(?:[.,\x20][0-9]{3})+$"), 0).otherwise(-1),
@@ -123,6 +142,8 @@ def traits(span: Column) -> list[Column]:
         span["before"].rlike(r"[=:]\s*[\"']?$"),
         span["before"].rlike(r"[A-Za-z0-9/_]$") | span["after"].rlike(r"^[A-Za-z0-9/_]"),
         span["before"].rlike(rf"(?i)\b(?:{HARMLESS})\b[^A-Za-z]*$"),
+        span["before"].rlike(rf"(?i)\b(?:{TRIGGERS})\b[^A-Za-z]*$"),
+        value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
     ]
 
 

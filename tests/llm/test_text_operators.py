@@ -153,12 +153,15 @@ def test_successors_by_descending_id(spark, monkeypatch):
     assert {r.doc_id: int(r.next_text) for r in rows} == dict(zip(order, order[1:] + order[:1]))
 
 
-def test_leaks_with_new_numbers_but_not_with_inconsistent_ones(spark):
+def test_leaks_with_new_numbers_but_no_parts_with_inconsistent_ones(spark):
     item = "A train leaves at 40 km per hour and meets another train that also drives 40 km per hour after some time"
     texts = {1: f"Before it. {item} and more", 2: item.replace("40", "75"), 3: item.replace("40", "75", 1), 4: prose(random.Random(7), 200), 5: None}
+    # A part of the item, once with one new number and once with two different ones.
+    part = " ".join(item.split()[:18])
+    texts |= {6: part.replace("40", "75"), 7: part.replace("40", "75", 1)}
     bench = spark.createDataFrame([(9, item), (8, "too short"), (None, item), (7, None)], "item_id long, text string")
     rows = decontamination.contaminated(table(spark, texts), bench).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 9), (2, 9)}
+    assert {(r.doc_id, r.item_id) for r in rows} == {(1, 9), (2, 9), (3, 9), (6, 9)}
 
 
 def test_leaks_with_new_names_at_sentence_starts_and_short_items(spark):
@@ -220,6 +223,23 @@ def test_strict_spans_match_plain_patterns_and_others_are_learned(spark):
     assert '"<secret>" stop' in {r.doc_id: r.text for r in pii.masked(table(spark, texts)).collect()}[60]
 
 
+def test_personal_data_in_many_forms_and_harmless_numbers(spark):
+    rng = random.Random(15)
+    private = {
+        "call (415) 555-2671 now": "(415) 555-2671", "reach us at (020) 7946 0958": "(020) 7946 0958", "tel 030/1234567": "030/1234567",
+        "password: hunter2": "hunter2", "SSN 123-45-6789": "123-45-6789", "sent to John Smith, 12 Baker Street": "John Smith, 12 Baker Street",
+        "wohnt Hauptstraße 5": "Hauptstraße 5", "mail jo (at) host (dot) org": "jo (at) host (dot) org", "habite 3 rue Monge": "3 rue Monge",
+    }
+    harmless = ["ISBN 978-3-16-148410-0", "version 10/2021", "in 2020/21", "12/10/2020", "1,234,567 people", "page 12 of 300", "the password is secret", "a street in town"]
+    texts = {i: f"{prose(rng, 8)} {t} {prose(rng, 8)}" for i, t in enumerate([*private, *harmless])}
+    # The classifier learns what numbers after such words are from the texts themselves.
+    texts |= {i: f"{prose(rng, 8)} {rng.choice(['ISBN', 'isbn', 'commit', 'build'])} 978-{i}-16-148{i}-0" for i in range(100, 140)}
+    rows = {r.doc_id: [s.value for s in r.spans] for r in pii.personal_data(table(spark, texts)).collect()}
+    missed = {t: rows[i] for i, t in enumerate(private) if private[t] not in rows[i]}
+    assert not missed
+    assert not {texts[i]: found for i, found in rows.items() if i >= len(private) and found}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(11)
     texts = {i: prose(rng, 40) if i % 3 else " ".join(w + rng.choice("&$%") * 3 for w in prose(rng, 40).split()) for i in range(400)}
