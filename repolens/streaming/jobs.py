@@ -1,4 +1,4 @@
-"""Incremental commit and star counts with Structured Streaming.
+"""Incremental commit, star and activity tables with Structured Streaming.
 
 Each job reads its table as a file stream, removes repeated rows with
 streaming de-duplication (the seen keys live in the state store, so a repeat
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.predicates import live_project, minus_months, ts_literal
@@ -26,6 +26,9 @@ from repolens.sources.tables import SCHEMAS, load_tables
 from repolens.streaming.keyed_sink import batch_writer, read_current
 from repolens.workspace import new_run_dir
 
+#: The first moment for which activity is reported.
+FIRST_MOMENT = datetime(2008, 2, 1)
+
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of one table from a folder: ``<table>.parquet`` or ``<table>/*``."""
@@ -126,6 +129,54 @@ def commit_ratings_stream(commits: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def activity_spans_stream(commits: DataFrame, months: int = 3) -> DataFrame:
+    """Each project's commits by the moments at which they count, as a streaming aggregation.
+
+    Moments are the first days of months, and a commit counts at a moment if it
+    is less than ``months`` months older. ``enters`` is the first such moment
+    and ``leaves`` the first one past the last. A project gets at most two rows
+    for each month, however many commits it has.
+    """
+    month = F.trunc("created_at", "month")
+    on_moment = F.col("created_at") == month.cast("timestamp_ntz")
+    return (
+        commits.filter(F.col("created_at").isNotNull())
+        .dropDuplicates(["id"])
+        .groupBy(
+            "project_id",
+            F.add_months(month, 1).alias("enters"),
+            F.add_months(month, F.when(on_moment, months).otherwise(months + 1)).alias("leaves"),
+        )
+        .agg(F.max("created_at").alias("last_commit_at"), F.count(F.lit(1)).alias("n_commits"))
+    )
+
+
+def activity_runs(spans: DataFrame, first_moment: datetime, as_of: datetime) -> DataFrame:
+    """Unbroken runs of moments at which a project is active, as known at ``as_of``.
+
+    ``spans`` are rows of :func:`activity_spans_stream`. A run goes on while the
+    next span enters no later than all earlier ones leave, so a late commit
+    extends or joins runs. A run that has not ended by ``as_of`` has no
+    ``expired_at``; asked for a later moment, the same spans show it expired.
+    """
+    start, end = ts_literal(first_moment).cast("date"), ts_literal(as_of).cast("date")
+    before = Window.partitionBy("project_id").orderBy("enters", "leaves")
+    seen = spans.filter((F.col("leaves") > start) & (F.col("enters") <= end)).withColumn(
+        "enters", F.greatest("enters", start)
+    )
+    breaks = F.col("enters") > F.max("leaves").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    runs = seen.withColumn("breaks", F.coalesce(breaks, F.lit(False)).cast("int")).withColumn(
+        "run", F.sum("breaks").over(before.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    left = F.max("leaves")
+    return runs.groupBy("project_id", "run").agg(
+        F.min("enters").cast("timestamp_ntz").alias("active_from"),
+        F.when(left <= end, left).cast("timestamp_ntz").alias("expired_at"),
+        F.max("last_commit_at").alias("last_commit_at"),
+        F.sum("n_commits").alias("n_commits"),
+    ).drop("run")
+
+
 # --- jobs over a tables folder --------------------------------------------------------------
 
 
@@ -164,6 +215,24 @@ def streaming_active_projects(
     return read_current(spark, table, "project_id bigint, last_commit_at timestamp_ntz, n_commits bigint")
 
 
+def activity_expiry_stream(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, files_per_batch: int | None = None,
+    as_of: datetime = SNAPSHOT, months: int = 3,
+) -> DataFrame:
+    """Run the activity stream and return when each project became active and when it expired.
+
+    A project expires because ``as_of`` moves on: a later run with no new
+    commits reports it without touching the stored table.
+    """
+    table, ck = _dirs(spark, "activity_expiry_stream", work_dir)
+    stream = activity_spans_stream(table_stream(spark, tables_dir, "commits", files_per_batch), months)
+    run_to_end(stream, table, ck, ["project_id", "enters", "leaves"])
+    spans = read_current(
+        spark, table, "project_id bigint, enters date, leaves date, last_commit_at timestamp_ntz, n_commits bigint"
+    )
+    return activity_runs(spans, FIRST_MOMENT, as_of)
+
+
 def streaming_commit_ratings(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, files_per_batch: int | None = None,
     threshold: int = COMMIT_THRESHOLD, projects_dir: str | None = None,
@@ -193,6 +262,22 @@ SELECT project_id, max(created_at) AS last_commit_at, count(DISTINCT id) AS n_co
 WHERE created_at > TIMESTAMP '2017-04-01 00:00:00' AND created_at < TIMESTAMP '2017-07-01 00:00:00'
 GROUP BY project_id
 """
+ACTIVITY_EXPIRY_SQL = """
+WITH moments AS (
+  SELECT unnest(range(TIMESTAMP '2008-02-01', TIMESTAMP '2017-07-02', INTERVAL 1 MONTH)) AS moment
+), counted AS (
+  SELECT DISTINCT coalesce(project_id, -1) AS project, id, created_at, moment
+  FROM commits JOIN moments ON created_at < moment AND created_at > moment - INTERVAL 3 MONTH
+), numbered AS (
+  SELECT project, moment, datediff('month', DATE '2000-01-01', moment)
+         - row_number() OVER (PARTITION BY project ORDER BY moment) AS run
+  FROM (SELECT DISTINCT project, moment FROM counted)
+)
+SELECT nullif(project, -1) AS project_id, min(moment) AS active_from,
+       CASE WHEN max(moment) < TIMESTAMP '2017-07-01' THEN max(moment) + INTERVAL 1 MONTH END AS expired_at,
+       max(created_at) AS last_commit_at, count(DISTINCT id) AS n_commits
+FROM counted JOIN numbered USING (project, moment) GROUP BY project, run
+"""
 STREAMING_COMMIT_RATINGS_SQL = f"""
 SELECT committer_id AS user_id, project_id AS repo_id, project_id AS source_project_id, commits,
        log10(commits) AS log10_commits FROM ({PR.LIVE_COMMIT_COUNTS_SQL}) l WHERE commits > 5

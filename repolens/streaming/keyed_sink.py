@@ -1,29 +1,26 @@
-"""A table with one row per key that streaming queries update in place.
+"""A Parquet table with one row per key that streaming queries update in place.
 
-Rows are split into parts by a hash of their key. A batch rewrites only the
-parts whose keys it changed, into new folders, and then publishes a version
-file that says in which folder each part now lies. Readers follow the newest
-version, so they see a batch wholly or not at all, and a batch that is replayed
-after a restart finds its version published and changes nothing.
+The table is partitioned by a hash of the key, and a batch overwrites only the
+partitions whose keys it changed. Their merged rows are first written to a
+folder named after the batch. If the job stops during the overwrite, the replay
+of the batch finds that folder and repeats the overwrite from it, so no row is
+lost and none is merged twice. Someone who reads during an overwrite can see
+some partitions before and others after the batch.
 
-    <table>/rows/<run>/part=<n>/   Parquet files of one part
-    <table>/versions/<batch>.json  the run that wrote each part as of that batch
+    <table>/rows/key_parts=<number of partitions>/key_part=<n>/   the current rows
+    <table>/merged/<batch>/   the partitions that the latest batch replaces
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PART = "part"
+from repolens.workspace import path_exists
 
-
-def _folder(table: str, run: str, part: int | str) -> str:
-    return f"{table}/rows/{run}/{_PART}={part}"
+_PARTS, _PART = "key_parts", "key_part"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -31,75 +28,62 @@ def _file_system(spark: SparkSession, path: str):
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
-def _newest_version(spark: SparkSession, table: str) -> tuple[int, dict]:
-    """Batch number and content of the newest version; -1 and no parts before the first."""
-    fs, folder = _file_system(spark, f"{table}/versions")
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    batches = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
-    if not batches:
-        return -1, {"parts": 0, "runs": {}}
-    newest = max(batches)
-    text = spark.read.text(f"{table}/versions/{newest}.json", wholetext=True).first()[0]
-    return newest, json.loads(text)
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
 
+def _partition_count(spark: SparkSession, table: str) -> int:
+    """The number of partitions the table was begun with; for a new one, of the session's shuffles."""
+    begun = [int(n.split("=")[1]) for n in _names(spark, f"{table}/rows") if n.startswith(f"{_PARTS}=")]
+    return begun[0] if begun else int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def _publish(spark: SparkSession, table: str, batch_id: int, version: dict) -> None:
-    """Write a version under another name first, so that it appears complete."""
-    fs, draft = _file_system(spark, f"{table}/versions/{uuid.uuid4().hex}.draft")
-    out = fs.create(draft)
-    out.write(bytearray(json.dumps(version).encode()))
-    out.close()
-    _, final = _file_system(spark, f"{table}/versions/{batch_id}.json")
-    if not fs.rename(draft, final):
-        raise RuntimeError(f"could not publish {final.toString()}")
+
+def _merged(changes: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """The changed rows and the other rows of the partitions that they fall into."""
+    spark = changes.sparkSession
+    rows = changes.withColumn("_new", F.lit(1))
+    if path_exists(spark, f"{table}/rows"):
+        touched = [r[0] for r in changes.select(_PART).distinct().collect()]
+        held = spark.read.schema(changes.schema).parquet(f"{table}/rows").where(F.col(_PART).isin(touched))
+        rows = rows.unionByName(held.withColumn("_new", F.lit(0)))
+    values = [c for c in changes.columns if c not in (*keys, _PART)]
+    latest = rows.repartition(_PART).groupBy(_PART, *keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+    return latest.select(_PART, *keys, "_row.*").select(changes.columns)
 
 
 def batch_writer(table: str, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that puts each batch's rows in the place of those with equal keys.
 
-    The table gets as many parts as the session has shuffle partitions when the
-    first batch arrives, as the stream's own state does. Folders that this
-    writer made are removed once a later batch has replaced them.
+    A batch older than the latest one changes nothing. The folder of merged rows
+    of a batch is removed when the same run has written the next.
     """
-    made: set[str] = set()
+    made: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest, version = _newest_version(spark, table)
-        if batch_id <= newest:
+        if batch_id < max(map(int, _names(spark, f"{table}/merged")), default=-1):
             return
-        parts = version["parts"] or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        run = uuid.uuid4().hex
-        changes_path = f"{table}/changes/{run}"
+        parts = F.lit(_partition_count(spark, table))
         changes = keep(batch) if keep is not None else batch
-        columns = changes.columns
-        changes = changes.withColumn(_PART, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
-        changes.write.parquet(changes_path)
-        changes = spark.read.schema(changes.schema).parquet(changes_path).withColumn("_new", F.lit(1))
-        touched = [r[0] for r in changes.select(_PART).distinct().collect()]
-        old = [_folder(table, version["runs"][str(p)], p) for p in touched if str(p) in version["runs"]]
-        rows = changes
-        if old:
-            held = spark.read.schema(changes.select(columns).schema).parquet(*old)
-            part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
-            rows = rows.unionByName(held.withColumn(_PART, part).withColumn("_new", F.lit(0)))
-        if touched:
-            values = [c for c in columns if c not in keys]
-            latest = rows.repartition(_PART).groupBy(_PART, *keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
-            latest.select(_PART, *keys, "_row.*").write.partitionBy(_PART).parquet(f"{table}/rows/{run}")
-        _publish(spark, table, batch_id, {"parts": parts, "runs": version["runs"] | {str(p): run for p in touched}})
-        made.update(_folder(table, run, p) for p in touched)
-        for folder in [changes_path, *made.intersection(old)]:
-            fs, stale = _file_system(spark, folder)
-            fs.delete(stale, True)
-            made.discard(folder)
+        changes = changes.withColumn(_PARTS, parts).withColumn(_PART, F.pmod(F.xxhash64(*keys), parts).cast("int"))
+        folder = f"{table}/merged/{batch_id}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            changes.persist()
+            _merged(changes, table, keys).write.mode("overwrite").parquet(folder)
+            changes.unpersist()
+        merged = spark.read.schema(changes.schema).parquet(folder).write.partitionBy(_PARTS, _PART)
+        merged.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{table}/rows")
+        while made:
+            fs, earlier = _file_system(spark, made.pop())
+            fs.delete(earlier, True)
+        made.append(folder)
 
     return write
 
 
 def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows of a table written by :func:`batch_writer`, one per key."""
-    _, version = _newest_version(spark, table)
-    if not version["runs"]:
+    if not path_exists(spark, f"{table}/rows"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[_folder(table, run, part) for part, run in version["runs"].items()])
+    return spark.read.schema(schema).parquet(f"{table}/rows").drop(_PARTS, _PART)
