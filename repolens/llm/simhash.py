@@ -10,8 +10,9 @@ Candidates: fingerprints within ``max_bits`` bits agree on at least three of
 key. Keys that hold one fingerprint are dropped, and very full keys are dealt
 over many tasks in tiles. Within a tile the fingerprints are compared in
 bit-sliced form: one bit plane per fingerprint bit, with carry-save counters
-that add up the distances of 64 candidates per machine word. A block of
-candidates is abandoned as soon as all its distances exceed the radius.
+that add up the distances of 64 candidates per machine word. Each fingerprint
+is compared with later ones only, and a word of candidates is abandoned as soon
+as all its distances exceed the radius.
 """
 
 from __future__ import annotations
@@ -153,9 +154,12 @@ def spanning_links(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
     labels = np.arange(len(values))
     planes = _planes(values)
     for at in range(0, len(values), 256):
-        near = bits_within(values[at : at + 256], planes, max_bits)
-        rows, columns = np.nonzero(np.unpackbits(near.view(np.uint8), axis=1, bitorder="little")[:, : len(values)])
-        labels = merge_labels(labels, rows + at, columns)
+        queries, later = values[at : at + 256], planes[:, at // 64 :]
+        places = np.arange(later.shape[1] * 64)
+        out = (places <= np.arange(len(queries))[:, None]) | (places >= len(values) - at)
+        near = bits_within(queries, later, max_bits, np.packbits(out, axis=1, bitorder="little").view(np.uint64))
+        rows, columns = np.nonzero(np.unpackbits(near.view(np.uint8), axis=1, bitorder="little"))
+        labels = merge_labels(labels, rows + at, columns + at)
     linked = np.flatnonzero(labels != np.arange(len(values)))
     return values[linked], values[labels[linked]]
 
@@ -167,15 +171,26 @@ def _planes(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
 
 
-def bits_within(queries: np.ndarray, planes: np.ndarray, max_bits: int) -> np.ndarray:
+def bits_within(queries: np.ndarray, planes: np.ndarray, max_bits: int, out: np.ndarray | None = None) -> np.ndarray:
     """For each query, a bit per candidate: whether at most ``max_bits`` bits differ.
 
     Differing bits of a plane are added to binary counters whose digits are
     themselves planes; a sum past the radius sets the candidate's ``over`` bit.
+    Every eight planes, words of candidates that are over for all queries are
+    abandoned. ``out`` has a bit for each candidate to leave out from the start.
     """
-    counters = [np.zeros((len(queries), planes.shape[1]), np.uint64) for _ in range((max_bits + 1).bit_length())]
-    over = np.zeros_like(counters[0])
+    near = np.zeros((len(queries), planes.shape[1]), np.uint64)
+    over = near.copy() if out is None else out
+    counters = [near.copy() for _ in range((max_bits + 1).bit_length())]
+    words = np.arange(planes.shape[1])
     for i in range(64):
+        if i % 8 == 0:
+            open_ = (over != ~np.uint64(0)).any(axis=0)
+            if not open_.all():
+                words, planes, over = words[open_], planes[:, open_], over[:, open_]
+                counters = [digit[:, open_] for digit in counters]
+            if not len(words):
+                return near
         wanted = (queries >> np.uint64(i)) & np.uint64(1)
         carry = planes[i][None, :] ^ (np.uint64(0) - wanted)[:, None]
         for k, digit in enumerate(counters):
@@ -183,7 +198,6 @@ def bits_within(queries: np.ndarray, planes: np.ndarray, max_bits: int) -> np.nd
         past = ~np.uint64(0)
         for k, digit in enumerate(counters):
             past = past & (digit if (max_bits + 1) >> k & 1 else ~digit)
-        over |= past | carry
-        if i % 8 == 7 and (over == ~np.uint64(0)).all():
-            break
-    return ~over
+        over = over | past | carry
+    near[:, words] = ~over
+    return near
