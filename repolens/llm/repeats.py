@@ -18,7 +18,10 @@ with the passage of all strings that share them:
    the length. In the last round each string is its own landmark.
 
 Every shuffle deals rows by hash and reads them as a sorted stream, so no group
-is ever held in memory.
+is ever held in memory. Landmarks of passages that very many texts share, such as
+a common footer, are known from a sample of the texts. Theirs is a rank for each
+different passage, so that they spread over all tasks, and their passages always go
+on to the next round. The sample decides where rows are compared, never the result.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ from repolens.llm.tables import stored
 LENGTH = 100
 #: Prefix lengths of the rounds.
 PREFIXES = (25, 50, LENGTH)
+#: One text in so many is looked at for frequent landmarks: those with more than this share of all.
+SAMPLED, FREQUENT = 32, 1e-4
 _CODES, _OTHER_CODES = byte_codes(), byte_codes(seed=2)
 _COUNT_BITS, _START_BITS = 8, 40
 
@@ -83,13 +88,34 @@ def passages(data: np.ndarray, offsets: np.ndarray, prefix: int) -> Iterator[tup
         yield ranks[landmark[start]], whole, row, start + a - offsets[row], last - start + 1
 
 
-def _spread(rank: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """Settle passages that repeat within a portion before they are shuffled.
+def frequent_landmarks(docs: DataFrame) -> dict[int, np.ndarray]:
+    """The hashes of frequent landmarks for each prefix length, at most ``1 / FREQUENT`` of them."""
 
-    All but the first get ``whole`` zero, which no other passage has, and a
-    rank of their own, so copies spread over all tasks.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for prefix in PREFIXES[:-1]:
+                for rank, *_ in passages(*text_bytes(batch.column(0)), prefix):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rank), prefix)), pa.array(rank.view(np.int64))], ["prefix", "rank"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc", "tag"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(run, "prefix long, rank long").groupBy("prefix", "rank").count()
+    counts = stored(counts, "landmark_counts")
+    totals = counts.groupBy("prefix").agg((F.sum("count") * FREQUENT).alias("least"))
+    found = counts.join(totals, "prefix").where("count >= 8 AND count > least").select("prefix", "rank").collect()
+    return {p: np.array([r["rank"] for r in found if r["prefix"] == p], np.int64).view(np.uint64) for p in PREFIXES}
+
+
+def _spread(rank: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray, frequent: np.ndarray) -> list[np.ndarray]:
+    """Keep rows that would crowd one rank apart before they are shuffled.
+
+    Passages with a frequent landmark get a rank for each ``whole``, in which
+    the second bit then says so. Of passages that repeat within a portion, all
+    but the first are settled: they get ``whole`` zero, which no other passage
+    has, and a rank of their own.
     """
-    whole = whole | np.uint64(1)
+    crowded = np.isin(rank, frequent)
+    whole = (whole & ~np.uint64(3)) | np.uint64(1) | (crowded.astype(np.uint64) << np.uint64(1))
+    rank = np.where(crowded, mix(rank + mix(whole)), rank)
     order = np.lexsort((place, doc, whole, rank))
     r, w = rank[order], whole[order]
     source = np.flatnonzero(np.concatenate(([True], (r[1:] != r[:-1]) | (w[1:] != w[:-1]))))
@@ -100,15 +126,20 @@ def _spread(rank: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndar
     return [rank.view(np.int64), whole.view(np.int64), doc, place]
 
 
-def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for rank, whole, row, start, count in passages(*text_bytes(batch.column(2)), PREFIXES[0]):
-            columns = _spread(rank, whole, doc[row], _pack(tag[row], start, count))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _NAMES)
+def _first_round(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rank the landmarks of whole texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for rank, whole, row, start, count in passages(*text_bytes(batch.column(2)), PREFIXES[0]):
+                columns = _spread(rank, whole, doc[row], _pack(tag[row], start, count), frequent)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _NAMES)
+
+    return run
 
 
-def _next_round(prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _next_round(prefix: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rank the strings of open passages, given with their bytes, by longer prefixes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +150,7 @@ def _next_round(prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 old = place[row] >> _COUNT_BITS << _COUNT_BITS
                 first = offsets[row] + start
                 text = [data[a:b].tobytes() for a, b in zip(first, first + count + LENGTH - 1)] if prefix < LENGTH else [None] * len(row)
-                columns = _spread(rank, whole, doc[row], old + (start << _COUNT_BITS) + count)
+                columns = _spread(rank, whole, doc[row], old + (start << _COUNT_BITS) + count, frequent)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(text, pa.binary())], [*_NAMES, "bytes"])
 
     return run
@@ -129,7 +160,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by rank, whole, doc and place: what came before, and what is open.
 
     Settled rows and those whose ``whole`` came before are returned as repeated. The first row of
-    each ``whole`` is returned as open if another one shares its rank. Further
+    each ``whole`` is returned as open if another one shares its rank or its landmark is frequent. Further
     columns go along with open rows.
     """
     held, shared = None, False
@@ -152,7 +183,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = first[np.cumsum(new) - 1]
         yield result(rows, np.flatnonzero((doc != doc[source]) | (place != place[source])), False)
         beside = rank[first[1:]] == rank[first[:-1]]
-        before = np.concatenate(([shared], beside))
+        before = np.concatenate(([shared], beside)) | (whole[first] & 2 > 0)
         yield result(rows, first[:-1][before[:-1] | beside], True)
         held, shared = rows.slice(first[-1], 1), bool(before[-1])
     if shared:
@@ -228,11 +259,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     doc = F.coalesce("doc_id", F.lit(-1 << 63))
     docs = docs.select("doc_id", doc.alias("doc"), F.xxhash64("text").bitwiseAND((1 << 15) - 1).alias("tag"), "text")
     ranked, judged = f"rank long, whole long, {_PLACES}", f"{_PLACES}, open boolean"
-    landmarks = docs.select("doc", "tag", "text").mapInArrow(_landmarks, ranked)
+    frequent = frequent_landmarks(docs)
+    landmarks = docs.select("doc", "tag", "text").mapInArrow(_first_round(frequent[PREFIXES[0]]), ranked)
     found = [stored(_sorted_by_rank(landmarks).mapInArrow(_repeated, judged), "round_1")]
     passages_ = _beside_texts(docs, found[0].where("open"), _cut_out, f"{_PLACES}, bytes binary")
     for number, prefix in enumerate(PREFIXES[1:], 2):
-        longer = passages_.mapInArrow(_next_round(prefix), f"{ranked}, bytes binary")
+        longer = passages_.mapInArrow(_next_round(prefix, frequent[prefix]), f"{ranked}, bytes binary")
         found.append(stored(_sorted_by_rank(longer).mapInArrow(_repeated, f"{judged}, bytes binary"), f"round_{number}"))
         passages_ = found[-1].where("open").select("doc", "place", "bytes")
     places = reduce(DataFrame.union, [f.where("not open").select("doc", "place") for f in found])

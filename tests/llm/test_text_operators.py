@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,6 +53,24 @@ def test_repeats_are_removed_exactly(spark):
     assert got == removed(texts)
 
 
+def test_a_footer_of_all_texts_spreads_over_ranks(spark):
+    rng = random.Random(11)
+    footer = "".join(rng.choice("abcdefgh ") for _ in range(160))
+    texts = {i: "".join(rng.choice("stuvwxyz ") for _ in range(120)) + footer for i in range(1500)}
+    docs = table(spark, texts)
+    got = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()}
+    assert got == removed(texts)
+    rows = docs.repartition(6).selectExpr("doc_id doc", "cast(0 as long) tag", "text")
+    frequent = repeats.frequent_landmarks(rows)[repeats.PREFIXES[0]]
+
+    def fullest(landmarks):
+        ranked = rows.mapInArrow(repeats._first_round(landmarks), "rank long, whole long, doc long, place long")
+        return ranked.groupBy("rank").count().agg(F.max("count")).first()[0]
+
+    # Landmarks seen fewer than eight times in the sample keep their rank.
+    assert fullest(frequent[:0]) >= 1000 and fullest(frequent) <= 8 * repeats.SAMPLED
+
+
 def test_language_model_base_score_and_counts(spark):
     rng = random.Random(2)
     texts = {i: prose(rng, rng.randint(0, 60)) for i in range(60)} | {60: None, 61: "unseen words only"}
@@ -127,6 +146,24 @@ def test_bit_sliced_distances():
     assert (near[:, : len(values)] == (np.bitwise_count(values[:, None] ^ values[None]) <= 3)).all()
 
 
+def test_simhash_is_a_majority_vote_of_shingle_hashes():
+    rng = random.Random(12)
+    for n in (0, 1, 2, 3, 4, 50, 301):
+        words = prose(rng, n).split()
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        votes = [sum(h >> bit & 1 for h in hashes) for bit in range(64)]
+        assert simhash.simhash(" ".join(words).upper().encode(), 3) == sum(1 << bit for bit, v in enumerate(votes) if 2 * v > len(hashes))
+
+
+def test_distant_candidates_are_abandoned(monkeypatch):
+    values = np.random.default_rng(5).integers(0, 1 << 63, 1000, dtype=np.uint64)
+    planes = simhash._planes
+    # With only 48 of the 64 planes there, reading on would fail.
+    monkeypatch.setattr(simhash, "_planes", lambda v: planes(v)[:48])
+    assert len(simhash.spanning_links(values, 3)[0]) == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(100, 101)], "a long, b long"))
     roots = {r.node: r.root for r in connected_components(links).collect()}
