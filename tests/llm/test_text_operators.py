@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -109,6 +110,24 @@ def test_language_model_scores_follow_all_counts_however_the_corpus_is_cut(spark
         assert set(off) == set(texts) and np.mean(np.abs(list(off.values())) < 1e-6) > 0.8
 
 
+def test_language_model_workers_get_few_large_rows_at_a_time(spark, monkeypatch):
+    sizes = []
+    keep = language_model.stored
+
+    def spy(df, name, batch_bytes=None):
+        sizes.append((name, batch_bytes))
+        return keep(df, name, batch_bytes)
+
+    monkeypatch.setattr(language_model, "stored", spy)
+    language_model.score(table(spark, {1: "red blue", 2: "red"}).withColumn("held_out", F.lit(False)))
+    assert {name for name, size in sizes if size == language_model.BATCH_BYTES} == {"answers", "scores"}
+
+    count = lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches)
+    rows = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    counts = keep(rows.mapInArrow(count, "n long"), "counts", 1 << 20).collect()
+    assert sum(r.n for r in counts) == 40 and max(r.n for r in counts) <= 12
+
+
 def test_a_word_pair_seen_once_scores_above_one_never_seen(spark):
     texts = {1: "red blue", 2: "green over", 3: "red blue", 4: "red over"}
     docs = table(spark, texts).withColumn("held_out", F.col("doc_id") > 2)
