@@ -313,3 +313,19 @@ def test_top_items_equals_full_ranking_with_ties_and_a_heavy_user(spark, monkeyp
 def test_block_count_depends_on_the_ratings_alone(spark):
     assert M.block_count(spark.range(5)) == 1
     assert M.block_count(spark.range(25_000)) == M.block_count(spark.range(25_000).repartition(7)) == 3
+
+
+def test_best_items_sort_few_of_many_offered(monkeypatch):
+    rng = np.random.default_rng(8)
+    users, items = rng.normal(size=(50, 6)).astype(np.float32), rng.normal(size=(6_000, 6)).astype(np.float32)
+    sorted_rows = []
+    sort = np.lexsort
+    monkeypatch.setattr(M.np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or sort(keys))
+    lists, none = M._BestItems(np.arange(50), users, 5), np.zeros(0, np.int64)
+    for first in range(0, 6_000, 200):
+        block = items[first : first + 200]
+        lists.offer(np.arange(first, first + 200), block, block.astype(float), (none, none))
+    lists.settle()
+    scores = (users.astype(float) @ items.astype(float).T).astype(np.float32)
+    assert (lists.items == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+    assert sum(sorted_rows) < scores.size / 50
