@@ -190,6 +190,7 @@ def score_pairs(fm: FactorModel, pairs: DataFrame, user: str, item: str) -> Data
 FACTOR_BLOCK, ITEM_BLOCK = 1024, 2048
 # All items pass by every part of the users, so a large table has few parts; only a very large one has more.
 MOST_PARTS, PART_USERS = 32, 65_536
+_LEAST_FLOAT = float(np.finfo(np.float32).smallest_subnormal)
 
 
 def _places(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,23 +211,29 @@ class _BestItems:
 
     def offer(self, ids: np.ndarray, rough: np.ndarray, exact: np.ndarray, seen: tuple[np.ndarray, np.ndarray]) -> None:
         """Score a block of items, whose ids ascend, for all users; ``seen`` pairs users with items to leave out."""
-        scores = self.rough @ rough.T
-        row, column = (np.minimum(np.searchsorted(known, some), len(known) - 1) for known, some in zip((self.ids, ids), seen))
-        hit = (self.ids[row] == seen[0]) & (ids[column] == seen[1])
+        reach = self.length * np.linalg.norm(exact, axis=1).max()
+        # No score exceeds the product of both lengths, so most lists are closed to blocks of short vectors.
+        still = np.flatnonzero(reach * (1 + 2.0**-20) + _LEAST_FLOAT >= self.scores[:, -1])
+        if not len(still):
+            return
+        users, worst = self.exact[still], self.scores[still, -1]
+        scores = self.rough[still] @ rough.T
+        row, column = (np.minimum(np.searchsorted(known, some), len(known) - 1) for known, some in zip((self.ids[still], ids), seen))
+        hit = (self.ids[still][row] == seen[0]) & (ids[column] == seen[1])
         scores[row[hit], column[hit]] = -np.inf
         # Single precision only tells which items can still be among the best.
-        slack = self.length * np.linalg.norm(exact, axis=1).max() * exact.shape[1] * 2.0**-21
-        least = np.maximum(self.scores[:, -1] - slack, np.finfo(np.float32).min)
+        slack = reach[still] * exact.shape[1] * 2.0**-21
+        least = np.maximum(worst - slack, np.finfo(np.float32).min)
         row, column = _places(scores >= least.astype(np.float32)[:, None])
         if len(row) > scores.size // 16:
-            full = np.where(scores > -np.inf, (self.exact @ exact.T).astype(np.float32), -np.inf)
+            full = np.where(scores > -np.inf, (users @ exact.T).astype(np.float32), -np.inf)
             if len(ids) > self.k:
                 least = np.maximum(least, np.partition(full, -self.k, axis=1)[:, -self.k])
             row, column = _places((full >= least[:, None]) & (full > -np.inf))
             found = full[row, column]
         else:
-            found = np.einsum("ij,ij->i", self.exact[row], exact[column])
-        self.offered.append((row, found.astype(np.float32), ids[column]))
+            found = np.einsum("ij,ij->i", users[row], exact[column])
+        self.offered.append((still[row], found.astype(np.float32), ids[column]))
         if sum(len(r) for r, _, _ in self.offered) > self.scores.size:
             self.settle()
 
@@ -251,9 +258,11 @@ def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataF
     Items that ``rated``, a table of ``(user, item)``, pairs with the user are
     left out. Each task keeps the lists of its part of the users while the
     items pass by in blocks, and only looks closer at those that can still
-    enter a list. So neither a user x item table nor a list longer than k
-    exists, however much a user has rated. Unknown users give no rows, and
-    ``items`` (one id column) restricts the candidates.
+    enter a list. Items with the longest vectors come first; once a user's list
+    is better than all that shorter ones can score, the rest is passed over. So
+    neither a user x item table nor a list longer than k exists, however much a
+    user has rated. Unknown users give no rows, and ``items`` (one id column)
+    restricts the candidates.
     """
     ids = users.select(F.col(user).alias("id")).distinct()
     served, candidates = fm.user_factors().join(ids, "id", "left_semi"), fm.item_factors()
@@ -261,19 +270,22 @@ def top_items(fm: FactorModel, users: DataFrame, user: str, k: int, rated: DataF
         candidates = candidates.join(items.select(F.col(items.columns[0]).alias("id")), "id", "left_semi")
     n_users = served.count()
     parts = max(1, min(math.ceil(n_users / FACTOR_BLOCK), MOST_PARTS), math.ceil(n_users / PART_USERS))
-    blocks, steps = parts * max(1, math.ceil(n_users / FACTOR_BLOCK / parts)), max(1, math.ceil(candidates.count() / ITEM_BLOCK))
+    blocks = parts * max(1, math.ceil(n_users / FACTOR_BLOCK / parts))
+    ordered, _ = with_global_position(candidates.withColumn("length", dot(F.col("features"), F.col("features"))), [F.desc("length"), F.asc("id")])
+    step = F.floor(F.col("_pos") / ITEM_BLOCK).cast("int")
 
-    def packed(factors: DataFrame, count: int) -> DataFrame:
+    def packed(factors: DataFrame, block: Column) -> DataFrame:
         vectors = F.array_sort(F.collect_list(F.struct("id", "features"))).alias("v")
-        return factors.groupBy(_block("id", count).alias("block")).agg(vectors).select(
+        return factors.groupBy(block.alias("block")).agg(vectors).select(
             "block", F.array().cast("array<bigint>").alias("users"), F.col("v.id").alias("ids"), F.flatten("v.features").alias("vectors"))
 
-    rows = packed(served, blocks).select((F.col("block") % parts).alias("part"), F.lit(-1).alias("step"), F.lit("users").alias("kind"), "users", "ids", "vectors")
-    passing = packed(candidates, steps).select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.col("block").alias("step"), F.lit("items").alias("kind"), "users", "ids", "vectors")
+    rows = packed(served, _block("id", blocks)).select((F.col("block") % parts).alias("part"), F.lit(-1).alias("step"), F.lit("users").alias("kind"), "users", "ids", "vectors")
+    passing = packed(ordered, step).select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.col("block").alias("step"), F.lit("items").alias("kind"), "users", "ids", "vectors")
     rows = rows.unionByName(passing)
     if rated is not None:
         seen = rated.select(F.col(user).alias("uid"), F.col("item").alias("iid")).dropna().distinct()
-        seen = seen.groupBy((_block("uid", blocks) % parts).alias("part"), _block("iid", steps).alias("step")).agg(F.collect_list(F.struct("uid", "iid")).alias("s"))
+        seen = seen.join(ordered.select(F.col("id").alias("iid"), step.alias("step")), "iid")
+        seen = seen.groupBy((_block("uid", blocks) % parts).alias("part"), "step").agg(F.collect_list(F.struct("uid", "iid")).alias("s"))
         rows = rows.unionByName(seen.select("part", "step", F.lit("a seen").alias("kind"), F.col("s.uid").alias("users"), F.col("s.iid").alias("ids"), F.array().cast("array<float>").alias("vectors")))
     # What a user has seen of a block of items comes before the block.
     rows = rows.repartitionById(parts, F.col("part")).sortWithinPartitions("step", "kind")

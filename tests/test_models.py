@@ -329,3 +329,20 @@ def test_best_items_sort_few_of_many_offered(monkeypatch):
     scores = (users.astype(float) @ items.astype(float).T).astype(np.float32)
     assert (lists.items == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
     assert sum(sorted_rows) < scores.size / 50
+
+
+def test_best_items_pass_over_blocks_of_short_vectors(monkeypatch):
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(50, 6)).astype(np.float32), rng.normal(size=(6_000, 6)).astype(np.float32)
+    items[600:] *= np.float32(1e-3)
+    looked_at = []
+    places = M._places
+    monkeypatch.setattr(M, "_places", lambda marked: looked_at.append(marked.size) or places(marked))
+    lists, none = M._BestItems(np.arange(50), users, 5), np.zeros(0, np.int64)
+    for first in range(0, 6_000, 200):
+        block = items[first : first + 200]
+        lists.offer(np.arange(first, first + 200), block, block.astype(float), (none, none))
+    lists.settle()
+    scores = (users.astype(float) @ items.astype(float).T).astype(np.float32)
+    assert (lists.items == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+    assert sum(looked_at) < 50 * 6_000 / 4
