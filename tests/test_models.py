@@ -346,3 +346,17 @@ def test_best_items_pass_over_blocks_of_short_vectors(monkeypatch):
     scores = (users.astype(float) @ items.astype(float).T).astype(np.float32)
     assert (lists.items == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
     assert sum(looked_at) < 50 * 6_000 / 4
+
+
+def test_explicit_models_drop_shuffle_files_often_with_equal_factors(spark, monkeypatch):
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(12) for i in range(9) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "u bigint, i bigint, r double")
+    intervals = []
+    estimator = M.als_estimator
+    monkeypatch.setattr(M, "als_estimator", lambda *a, **b: intervals.append((e := estimator(*a, **b)).getCheckpointInterval()) or e)
+    often = M.train(ratings, "u", "i", "r", 3, 6, 0.1, nonnegative=True, blocks=2)
+    assert intervals[0] <= 2
+    monkeypatch.setattr(M, "EXPLICIT_CHECKPOINTS", 10)
+    rarely = M.train(ratings, "u", "i", "r", 3, 6, 0.1, nonnegative=True, blocks=2)
+    factors = lambda fm: sorted(map(tuple, fm.user_factors().union(fm.item_factors()).collect()))
+    assert factors(often) == factors(rarely)
