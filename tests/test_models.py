@@ -156,6 +156,33 @@ def test_small_grid_search_picks_one_best(spark, sf001):
     assert best["is_best"]
 
 
+def test_grid_search_fits_all_folds_of_a_setting_at_once(spark, sf001, monkeypatch):
+    fits, fit = [], M.ALS.fit
+    monkeypatch.setattr(M.ALS, "fit", lambda self, *args: fits.append(self) or fit(self, *args))
+    P.cv_grid_search(spark, sf001, max_iters=(2,), reg_params=(0.1, 1.0), ranks=(2,), folds=3)
+    assert len(fits) == 3  # two settings, and the best one on all rows
+
+
+def test_fold_copies_give_the_models_of_separate_folds(spark):
+    from repolens.operators.evaluation import fold_copies
+
+    rows = [(u, i, float(2 + 2 * ((u * i + u) % 3)), (3 * u + i) % 2) for u in range(12) for i in range(9)]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating float, fold int")
+    copies = fold_copies(ratings, 2)
+    assert copies.filter("held_out").count() == copies.filter("not held_out").count() == len(rows)
+
+    def scores(fitting, testing):
+        # At rank 1 all starts lead to the same model.
+        model = M.als_estimator(1, 20, 0.1, nonnegative=True, blocks=1).fit(fitting)
+        return [r["prediction"] for r in model.transform(testing).orderBy("user", "item").collect()]
+
+    as_int = copies.withColumn("user", F.col("user").cast("int")).withColumn("item", F.col("item").cast("int"))
+    together = as_int.filter("not held_out")
+    for fold in (0, 1):
+        alone = scores(ratings.filter(F.col("fold") != fold), ratings.filter(F.col("fold") == fold))
+        assert np.allclose(scores(together, as_int.filter(f"held_out and fold = {fold}")), alone, atol=1e-3)
+
+
 def _mean_baseline(tables_dir):
     _, rmse, n = duck(tables_dir).execute(P.MEAN_BASELINE_RMSE_SQL).fetchone()
     return rmse, n
