@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from repolens.operators import walks
 from repolens.operators.walks import closeness
 from repolens.plans import graph as P
 
@@ -35,6 +36,17 @@ def test_within_the_error_of_the_exact_shares(spark):
         assert all(abs(got.get(n, 0) - x) <= 1e-5 for n, x in solved(nodes, links, seed).items())
 
 
+def test_a_graph_with_a_hub_takes_few_steps(spark, monkeypatch):
+    written, write = [], walks.materialize
+    monkeypatch.setattr(walks, "materialize", lambda rows, path: written.append(path) or write(rows, path))
+    rng = random.Random(2)
+    links = [(a, rng.randrange(a)) for a in range(1, 300)] + [(a, 0) for a in range(1, 300, 2)]
+    rows = closeness(spark.createDataFrame(links, "a long, b long"), spark.createDataFrame([(7,)], "node long")).collect()
+    exact = solved([*range(300)], links, 7)
+    assert {r.node for r in rows} <= exact.keys() and all(abs(sum(r.score for r in rows if r.node == n) - x) <= 1e-5 for n, x in exact.items())
+    assert sum("/state_" in path for path in written) <= 9
+
+
 def test_no_links(spark):
     rows = closeness(spark.createDataFrame([], "a long, b long"), spark.createDataFrame([(1,)], "node long")).collect()
     assert [tuple(r) for r in rows] == [(1, 1, 1.0)]
